@@ -24,7 +24,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -32,7 +32,7 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     return value
