@@ -13,6 +13,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import audit
 from tally.operators import mentions as ops
 from tally.operators import tokens as tok
 from tally.sources import dump
@@ -197,3 +198,15 @@ def article_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
 
 def top_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tok.top_tokens_approx(_articles(spark, tables_dir))
+
+
+def dump_file_audit(spark: SparkSession, tables_dir: str, lag_seconds: int = audit.DEFAULT_LAG_SECONDS) -> DataFrame:
+    return audit.dump_file_audit(_lines(spark, tables_dir), lag_seconds)
+
+
+def duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.duplicate_articles(_articles(spark, tables_dir))
+
+
+def title_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.title_repeats(_articles(spark, tables_dir))

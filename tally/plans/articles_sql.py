@@ -112,3 +112,26 @@ freq AS (SELECT token, count(*)::BIGINT AS n_docs FROM postings GROUP BY token)
 SELECT token, n_docs, CAST(row_number() OVER (ORDER BY n_docs DESC, token) AS INTEGER) AS rank
 FROM freq ORDER BY n_docs DESC, token LIMIT 100
 """
+
+DUMP_FILE_AUDIT = """
+WITH per_line AS (
+  SELECT dump_file, line_id, count(*) AS copies, any_value(value) AS value,
+         max(arrived_at) AS arrived_at, bool_or(arrived_at > written_at + INTERVAL 1 HOUR) AS late
+  FROM dump_lines GROUP BY dump_file, line_id),
+v AS (SELECT *, instr(value, '</title><text>') AS p FROM per_line)
+SELECT dump_file, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_lines,
+       count_if(p >= 15 AND length(value) >= p + 29)::BIGINT AS n_valid,
+       count_if(NOT (p >= 15 AND length(value) >= p + 29))::BIGINT AS n_invalid,
+       count_if(late)::BIGINT AS n_late, max(arrived_at) AS last_arrived_at
+FROM v GROUP BY dump_file
+"""
+
+DUPLICATE_ARTICLES = _ARTICLES + """
+SELECT min(line_id) AS first_line_id, title, count(*)::BIGINT AS n_copies, list(line_id ORDER BY line_id) AS line_ids
+FROM articles GROUP BY title, text HAVING count(*) >= 2
+"""
+
+TITLE_REPEATS = _ARTICLES + """
+SELECT title, count(*)::BIGINT AS n_lines, count(DISTINCT text)::BIGINT AS n_texts
+FROM articles GROUP BY title HAVING count(*) >= 2
+"""

@@ -92,3 +92,11 @@ def test_reports_write_and_rank(spark, out_dir, scale):
     assert_same(jobs.term_report(spark, d, out_dir=out_dir), d, _terms(sql.RANK_BY_SUM), ordered=True)
     assert_same(jobs.term_report_dense(spark, d, out_dir=out_dir), d, _terms(sql.RANK_DENSE), ordered=True)
     assert_same(jobs.term_report_indexed(spark, d, out_dir=out_dir), d, _terms(sql.RANK_BY_SUM), ordered=True)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_audits_and_duplicates(spark, scale):
+    d = tables(scale)
+    assert_same(jobs.dump_file_audit(spark, d), d, sql.DUMP_FILE_AUDIT)
+    assert_same(jobs.duplicate_articles(spark, d), d, sql.DUPLICATE_ARTICLES)
+    assert_same(jobs.title_repeats(spark, d), d, sql.TITLE_REPEATS)
