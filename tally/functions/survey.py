@@ -60,6 +60,19 @@ def classify_columns(
     return grouped
 
 
+def family_expr(name: Column, families: dict[str, tuple[str, ...]] = FAMILY_PREFIXES) -> Column:
+    """Family of a column-name value by its longest matching prefix, or null (for name data)."""
+    ranked = sorted(
+        ((prefix, family) for family, prefixes in families.items() for prefix in prefixes),
+        key=lambda pf: -len(pf[0]),
+    )
+    expr = None
+    for prefix, family in ranked:
+        cond = name.startswith(prefix)
+        expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
+    return expr
+
+
 def activity_columns(columns: list[str]) -> list[str]:
     """Columns named ``t`` plus six digits, in table order."""
     return [name for name in columns if ACTIVITY_COLUMN.fullmatch(name)]

@@ -37,9 +37,18 @@ def _token_rows(articles: DataFrame, *keep: str) -> DataFrame:
 
 def mention_rows(articles: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
     """``(term, line_id, *keep)`` once per term and line id whose text mentions the term."""
+    return mention_rows_stream(articles, terms, *keep).dropDuplicates(["term", "line_id"])
+
+
+def mention_rows_stream(articles: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
+    """Mentions of articles whose line ids are already unique (a deduplicated stream).
+
+    Tokens are distinct within a text, so each line gives each term at most once and
+    no further deduplication (or streaming state) is needed.
+    """
     joinable, _ = checked_terms(terms)
     matched = _token_rows(articles, *keep).join(joinable, F.col("token") == F.col("term"), "inner")
-    return matched.select("term", "line_id", *keep).dropDuplicates(["term", "line_id"])
+    return matched.select("term", "line_id", *keep)
 
 
 def term_article_pairs(articles: DataFrame, terms: DataFrame) -> DataFrame:

@@ -135,3 +135,9 @@ TITLE_REPEATS = _ARTICLES + """
 SELECT title, count(*)::BIGINT AS n_lines, count(DISTINCT text)::BIGINT AS n_texts
 FROM articles GROUP BY title HAVING count(*) >= 2
 """
+
+WINDOWED_COUNTS = _ARTICLES + _TERMS + """,
+hourly AS (SELECT p.term, time_bucket(INTERVAL 1 HOUR, a.written_at) AS window_start, p.line_id
+           FROM pairs p JOIN articles a USING (line_id))
+SELECT term, window_start, count(*)::BIGINT AS n_docs FROM hourly GROUP BY term, window_start
+"""

@@ -54,16 +54,19 @@ def articles(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """One row per line id that cannot be parsed, with the reason."""
+def quarantine_rows(lines: DataFrame) -> DataFrame:
+    """Lines that cannot be parsed, with the reason; copies are not dropped here."""
     reason = dumpf.invalid_reason(F.col("value"))
-    return (
-        lines.select("line_id", "dump_file", "line_no", "value", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["line_id"])
+    return lines.select("line_id", "dump_file", "line_no", "value", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 
+def quarantine(lines: DataFrame) -> DataFrame:
+    """One row per line id that cannot be parsed, with the reason."""
+    return quarantine_rows(lines).dropDuplicates(["line_id"])
+
+
 def text_lines(lines: DataFrame) -> DataFrame:
     """The dump as plain text: one row per line id, value exactly as stored."""
     return lines.select("line_id", "dump_file", "line_no", "value").dropDuplicates(["line_id"]).drop("line_id")
