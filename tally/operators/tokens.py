@@ -86,13 +86,15 @@ def top_tokens_approx(
     articles: DataFrame,
     support: float = 0.01,
     error: float = 0.001,
-    max_items: int = 1 << 20,
+    max_items: int = 1_000_000,
 ) -> DataFrame:
     """Tokens found in at least ``support`` of all articles, with estimated counts.
 
     One pass feeds each article's distinct tokens into a frequent-items sketch per
     task (``approx_top_k_accumulate``, a fixed-size map of at most ``max_items``
-    counters), and the task sketches are merged.  The article count is one
+    counters, Spark's limit being one million), and the task sketches are merged.
+    Counts are exact while the distinct tokens fit in the map; beyond that the
+    frequent-items error is about ``3.5 W / max_items`` for ``W`` token-article pairs.  The article count is one
     small distinct count.  A token is reported when its
     estimate reaches ``support - error/2`` of the article count, which reports every
     token above ``support`` and none far below it while the sketch error stays within

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import activity as act
+from tally.operators import models
 from tally.sources import survey as src
 from tally.sources.tables import new_run_dir, read_table, write_table
 
@@ -161,3 +162,17 @@ def group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def respondent_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.respondent_duplicate_ids(_respondents(spark, tables_dir))
+
+
+# Models.
+
+def working_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.working_status_classifier(_respondents(spark, tables_dir))
+
+
+def age_group_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.age_group_classifier(_respondents(spark, tables_dir))
+
+
+def respondent_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    return models.respondent_profile_clusters(_respondents(spark, tables_dir), k)
