@@ -17,7 +17,7 @@ from tally.operators import audit
 from tally.operators import mentions as ops
 from tally.operators import tokens as tok
 from tally.sources import dump
-from tally.sources.tables import new_run_dir, read_table, write_table
+from tally.sources.tables import new_run_dir, read_table, spread, write_table
 from tally.sources.terms import term_list
 
 
@@ -29,6 +29,11 @@ def _articles(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return dump.article_rows(_lines(spark, tables_dir), *extra)
 
 
+def _token_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles for jobs that explode every token, spread over all cores."""
+    return dump.article_rows(spread(_lines(spark, tables_dir)))
+
+
 def _terms(spark: SparkSession, tables_dir: str, set_name: str | None) -> DataFrame:
     return term_list(read_table(spark, tables_dir, "term_sets"), set_name)
 
@@ -173,23 +178,23 @@ def term_report_indexed(spark: SparkSession, tables_dir: str, set_name: str = "l
 
 
 def article_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tok.article_token_stats(_articles(spark, tables_dir))
+    return tok.article_token_stats(_token_articles(spark, tables_dir))
 
 
 def token_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tok.token_doc_frequency(_articles(spark, tables_dir))
+    return tok.token_doc_frequency(_token_articles(spark, tables_dir))
 
 
 def top_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return tok.top_tokens(_articles(spark, tables_dir), k)
+    return tok.top_tokens(_token_articles(spark, tables_dir), k)
 
 
 def token_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tok.token_postings(_articles(spark, tables_dir))
+    return tok.token_postings(_token_articles(spark, tables_dir))
 
 
 def distinct_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tok.distinct_tokens_approx(_articles(spark, tables_dir))
+    return tok.distinct_tokens_approx(_token_articles(spark, tables_dir))
 
 
 def article_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +202,7 @@ def article_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def top_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tok.top_tokens_approx(_articles(spark, tables_dir))
+    return tok.top_tokens_approx(_token_articles(spark, tables_dir))
 
 
 def dump_file_audit(spark: SparkSession, tables_dir: str, lag_seconds: int = audit.DEFAULT_LAG_SECONDS) -> DataFrame:

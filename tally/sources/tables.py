@@ -77,3 +77,20 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least as many partitions as there are cores.
+
+    Jobs that explode every token of every article do far more work per line than
+    the scan.  A table stored as one large row group is read by a single task, so
+    that work would run on one core; such a scan is spread by a round-robin
+    repartition.  When the scan already yields enough splits, as any large table
+    does, the DataFrame is returned unchanged.  Column pruning and filters still
+    reach the scan below the repartition.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
