@@ -39,8 +39,11 @@ def family_hours_columns(columns: list[str]) -> list[Column]:
 
 
 def labor_force(respondents: DataFrame) -> DataFrame:
-    """Rows of people in or near the labor force (``telfs <= 4``)."""
-    return respondents.where(sv.in_labor_force(F.col("telfs")))
+    """Rows of people in or near the labor force (``telfs <= 4``).
+
+    The bare comparison (null and NaN fail it) is what Parquet can push to the scan.
+    """
+    return respondents.where(F.col("telfs") <= F.lit(4))
 
 
 def activity_summary(respondents: DataFrame) -> DataFrame:

@@ -215,3 +215,8 @@ def duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.title_repeats(_articles(spark, tables_dir))
+
+
+def duplicate_article_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy groups in flat form: one row per member line, for groups of any size."""
+    return audit.duplicate_article_members(_articles(spark, tables_dir))

@@ -141,3 +141,9 @@ hourly AS (SELECT p.term, time_bucket(INTERVAL 1 HOUR, a.written_at) AS window_s
            FROM pairs p JOIN articles a USING (line_id))
 SELECT term, window_start, count(*)::BIGINT AS n_docs FROM hourly GROUP BY term, window_start
 """
+
+DUPLICATE_ARTICLE_MEMBERS = _ARTICLES + """,
+groups AS (SELECT title, text, min(line_id) AS first_line_id, count(*)::BIGINT AS n_copies
+           FROM articles GROUP BY title, text HAVING count(*) >= 2)
+SELECT g.first_line_id, a.line_id, a.title, g.n_copies FROM articles a JOIN groups g USING (title, text)
+"""
