@@ -46,38 +46,41 @@ def dump_file_audit(lines: DataFrame, lag_seconds: int = DEFAULT_LAG_SECONDS) ->
     )
 
 
-def ordered_ids(members: DataFrame, keys: list[str], id_col: str = "line_id", width: int = RANGE_WIDTH) -> DataFrame:
-    """Per group of ``keys``: the ascending list of ``id_col``, assembled in two levels."""
-    ranged = members.withColumn("_range", F.floor(F.col(id_col) / F.lit(width)))
-    partial = ranged.groupBy(*keys, "_range").agg(F.sort_array(F.collect_list(id_col)).alias("_part"))
-    return partial.groupBy(*keys).agg(
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_range", "_part"))), lambda c: c["_part"]))
-        .alias(f"{id_col}s")
-    )
-
-
 def _keyed(articles: DataFrame) -> DataFrame:
     return articles.select(
         "line_id", "title", text_digest(F.col("text")).alias("digest"), F.length("text").alias("n_chars")
     ).dropDuplicates(["line_id"])
 
 
-def duplicate_articles(articles: DataFrame) -> DataFrame:
+def duplicate_articles(articles: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
     """Groups of two or more line ids with equal title and text.
 
     Returns ``first_line_id`` (the smallest), ``title``, ``n_copies`` and ``line_ids``.
+    Counts and member lists come out of the same two-level aggregate (per group and
+    line-id range, then per group), so no join is needed and a group holding a large
+    share of all lines is first split over tasks by range.
     """
-    keyed = _keyed(articles)
     keys = ["title", "digest", "n_chars"]
-    groups = keyed.groupBy(*keys).agg(F.count("*").alias("n_copies"), F.min("line_id").alias("first_line_id"))
-    dupes = groups.where(F.col("n_copies") >= 2)
-    members = keyed.join(dupes.select(*keys), keys, "left_semi")
-    ids = ordered_ids(members, keys)
-    return dupes.join(ids, keys).select("first_line_id", "title", "n_copies", "line_ids")
+    keyed = _keyed(articles).withColumn("_range", F.floor(F.col("line_id") / F.lit(width)))
+    partial = keyed.groupBy(*keys, "_range").agg(
+        F.count("*").alias("_n"), F.sort_array(F.collect_list("line_id")).alias("_part")
+    )
+    groups = partial.groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("n_copies"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_range", "_part"))), lambda c: c["_part"]))
+        .alias("line_ids"),
+    )
+    return groups.where(F.col("n_copies") >= 2).select(
+        F.col("line_ids")[0].alias("first_line_id"), "title", "n_copies", "line_ids"
+    )
 
 
 def duplicate_article_members(articles: DataFrame) -> DataFrame:
-    """The flat form of :func:`duplicate_articles`: one row per member line of a copy group."""
+    """The flat form of :func:`duplicate_articles`: one row per member line of a copy group.
+
+    Members are joined to their group's count on the group key; adaptive execution's
+    skew-join handling splits the partition of a group that holds a large share of lines.
+    """
     keyed = _keyed(articles)
     keys = ["title", "digest", "n_chars"]
     groups = keyed.groupBy(*keys).agg(F.count("*").alias("n_copies"), F.min("line_id").alias("first_line_id"))
