@@ -144,6 +144,25 @@ def grouped_means_rollup(summary: DataFrame) -> DataFrame:
     return summary.rollup(*KEYS).agg(F.count("*").alias("n_rows"), *_rounded_means())
 
 
+def weighted_means(respondents: DataFrame, weight: str = "tufinlwgt") -> DataFrame:
+    """Population estimates: mean daily family hours per group, weighted by the survey weight.
+
+    Each family's mean is ``sum(w * hours) / sum(w)`` over the group's rows whose hours
+    and weight are both present, rounded half up to one decimal; ``n_rows`` counts the
+    kept rows and ``weight`` sums their weights.
+    """
+    kept = labor_force(respondents).select(
+        *_labels(), F.col(weight).alias("_w"), *family_hours_columns(respondents.columns)
+    )
+    aggs = [F.count("*").alias("n_rows"), F.sum("_w").alias("weight")]
+    for family in sv.FAMILIES:
+        usable = F.col(family).isNotNull() & F.col("_w").isNotNull()
+        num = F.sum(F.when(usable, F.col(family) * F.col("_w")))
+        den = F.sum(F.when(usable, F.col("_w")))
+        aggs.append(F.round(F.when(den != 0, num / den), 1).alias(family))
+    return kept.groupBy(*KEYS).agg(*aggs).orderBy(*KEYS)
+
+
 def group_sizes(respondents: DataFrame) -> DataFrame:
     """Rows and distinct respondents behind each report cell."""
     kept = labor_force(respondents).select(*_labels(), "respondent_id")

@@ -156,6 +156,11 @@ def family_hours_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
     return act.family_hours_quantiles_approx(_summary(spark, tables_dir))
 
 
+def weighted_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time-use report as population estimates, weighted by the survey weight."""
+    return act.weighted_means(_respondents(spark, tables_dir))
+
+
 def group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.group_sizes(_respondents(spark, tables_dir))
 

@@ -32,7 +32,7 @@ hw AS (SELECT rid,
               sum(h) FILTER (WHERE family = 'other') AS other
        FROM hours GROUP BY rid),
 per_row AS (
-  SELECT r.rid, r.respondent_id, r.telfs, r.tesex, r.teage, r.tudiaryday, hw.primaryNeeds, hw.work, hw.other,
+  SELECT r.rid, r.respondent_id, r.telfs, r.tesex, r.teage, r.tudiaryday, r.tufinlwgt, hw.primaryNeeds, hw.work, hw.other,
          CASE WHEN r.telfs >= 1 AND r.telfs < 3 THEN 'working' ELSE 'not working' END AS working,
          CASE WHEN r.tesex = 1 THEN 'male' ELSE 'female' END AS sex,
          CASE WHEN r.teage >= 15 AND r.teage <= 22 THEN 'young'
@@ -205,3 +205,11 @@ SELECT any_value(g.respondent_id) AS respondent_id,
 FROM grid g LEFT JOIN long l ON l.rid = g.rid AND l.activity = g.name
 GROUP BY g.rid
 """
+
+WEIGHTED_MEANS = _SUMMARY + """
+SELECT working, sex, age, count(*)::BIGINT AS n_rows, sum(tufinlwgt) AS weight,
+       round(sum(primaryNeeds * tufinlwgt) / sum(CASE WHEN primaryNeeds IS NOT NULL THEN tufinlwgt END), 1) AS primaryNeeds,
+       round(sum(work * tufinlwgt) / sum(CASE WHEN work IS NOT NULL THEN tufinlwgt END), 1) AS work,
+       round(sum(other * tufinlwgt) / sum(CASE WHEN other IS NOT NULL THEN tufinlwgt END), 1) AS other
+FROM summary GROUP BY working, sex, age ORDER BY working, sex, age
+"""

@@ -120,6 +120,3 @@ def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_name(job: str, out: str) -> str:
     return f"{job}_{out.rsplit('-', 1)[-1]}"
 
-
-def count_column(name: str = "n") -> F.Column:
-    return F.count("*").alias(name)

@@ -47,6 +47,7 @@ def test_other_reports(spark, scale):
     d = tables(scale)
     assert_same(jobs.grouped_means_rollup(spark, d), d, sql.GROUPED_MEANS_ROLLUP)
     assert_same(jobs.group_sizes(spark, d), d, sql.GROUP_SIZES)
+    assert_same(jobs.weighted_means(spark, d), d, sql.WEIGHTED_MEANS, ordered=True)
     assert_same(jobs.family_hours_by_diary_day(spark, d), d, sql.FAMILY_HOURS_BY_DIARY_DAY)
     assert_same(jobs.major_category_hours(spark, d), d, sql.MAJOR_CATEGORY_HOURS)
     assert_same(jobs.activity_participation(spark, d), d, sql.ACTIVITY_PARTICIPATION)
