@@ -34,6 +34,17 @@ def token_postings(articles: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["token", "line_id"])
 
 
+def token_postings_by_file(articles: DataFrame) -> DataFrame:
+    """The flat inverted index keyed by dump file: one row per distinct ``(dump_file, token, line_id)``.
+
+    Deduplicating on the whole key spreads a file holding a large share of the
+    lines over all tasks.  Stored partitioned by ``dump_file``, a search within
+    some files reads only their postings instead of the whole index.
+    """
+    rows = articles.select("dump_file", F.explode(tokf.distinct_tokens(F.col("text"))).alias("token"), "line_id")
+    return rows.dropDuplicates(["dump_file", "token", "line_id"])
+
+
 def token_doc_frequency(articles: DataFrame) -> DataFrame:
     """For every token, the number of line ids whose text contains it.
 

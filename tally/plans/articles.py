@@ -193,6 +193,20 @@ def token_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tok.token_postings(_token_articles(spark, tables_dir))
 
 
+def token_postings_by_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the flat token index partitioned by dump file and return it read back.
+
+    Each task sorts its postings by file and token before writing, so it keeps one
+    open file at a time and every written file holds narrow token ranges (Parquet
+    statistics then skip row groups for a token lookup).  A filter on ``dump_file``
+    over the returned table prunes whole folders.
+    """
+    articles = dump.article_rows(spread(_lines(spark, tables_dir)), "dump_file")
+    postings = tok.token_postings_by_file(articles).sortWithinPartitions("dump_file", "token")
+    run = new_run_dir(spark, out_dir, "token_postings_by_file")
+    return write_table(postings, f"{run}/postings", partition_by=["dump_file"])
+
+
 def distinct_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tok.distinct_tokens_approx(_token_articles(spark, tables_dir))
 

@@ -103,6 +103,12 @@ FROM articles
 
 TOKEN_POSTINGS = _ARTICLES + _TOKENS + "SELECT token, line_id FROM postings"
 
+TOKEN_POSTINGS_BY_FILE = _ARTICLES + """,
+file_postings AS (SELECT DISTINCT a.dump_file, u.token, a.line_id
+                  FROM articles a, unnest(string_split(a.text, ' ')) AS u(token) WHERE u.token <> '')
+SELECT dump_file, token, line_id FROM file_postings
+"""
+
 TOKEN_DOC_FREQUENCY = _ARTICLES + _TOKENS + """
 SELECT token, count(*)::BIGINT AS n_docs FROM postings GROUP BY token
 """

@@ -61,13 +61,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as Parquet to a new folder and return the table read back.
 
     Reading the written table back cuts the lineage, so later steps start from
-    stored data instead of recomputing the plan after a lost executor.
+    stored data instead of recomputing the plan after a lost executor.  A table
+    partitioned by folder is read back with the schema it was written with, so
+    partition values keep their type (a file name such as ``000123`` stays a string)
+    and the columns keep their order.
     """
     writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    writer.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

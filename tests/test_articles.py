@@ -100,3 +100,26 @@ def test_audits_and_duplicates(spark, scale):
     assert_same(jobs.dump_file_audit(spark, d), d, sql.DUMP_FILE_AUDIT)
     assert_same(jobs.duplicate_articles(spark, d), d, sql.DUPLICATE_ARTICLES)
     assert_same(jobs.title_repeats(spark, d), d, sql.TITLE_REPEATS)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_token_postings_by_file(spark, out_dir, scale):
+    d = tables(scale)
+    assert_same(jobs.token_postings_by_file(spark, d, out_dir), d, sql.TOKEN_POSTINGS_BY_FILE)
+
+
+def test_token_postings_by_file_prunes_folders(spark, out_dir):
+    index = jobs.token_postings_by_file(spark, tables("sf0.001"), out_dir)
+    assert index.columns == ["dump_file", "token", "line_id"]
+    assert dict(index.dtypes)["dump_file"] == "string"
+    plan = index.where("dump_file = 'articles-main.dat'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dump_file" in plan
+
+
+def test_partitioned_table_keeps_string_keys(spark, out_dir):
+    from tally.sources.tables import new_run_dir, write_table
+
+    df = spark.createDataFrame([("000123", "a", 1), ("000123", "b", 2), (None, "c", 3)], "f string, t string, n long")
+    back = write_table(df, f"{new_run_dir(spark, out_dir, 'keys')}/t", partition_by=["f"])
+    assert back.columns == ["f", "t", "n"]
+    assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
