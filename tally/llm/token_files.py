@@ -223,7 +223,8 @@ def read_documents(
             for row in batch.to_pylist():
                 yield from documents(row["path"], row["base"])
 
-    return based.select("part", "path", "base").repartition("part").mapInArrow(
+    # A stated number of partitions, one for each file: small rows here stand for much reading.
+    return based.select("part", "path", "base").repartition(max(1, files.count()), "part").mapInArrow(
         run, f"doc_id {id_type}, start bigint, n_tokens bigint, {columns}"
     )
 
