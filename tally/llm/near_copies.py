@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.components import components
+from tally.llm.components import components, write_links
 from tally.llm.hashing import RangeHashes, mix
 from tally.llm.rows import small_batches
 from tally.sources.tables import new_run_dir, write_table
@@ -144,13 +144,13 @@ def near_copies(
 
     in_band = distinct.select("id", F.explode("bands").alias("band"))
     bands = in_band.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
-    met = in_band.join(write_table(bands, f"{folder}/bands"), "band").where("id != first").select("id", "first").distinct()
+    met = in_band.join(write_links(bands, f"{folder}/bands"), "band").where("id != first").select("id", "first").distinct()
     groups = components(met)
     grouped = groups.select(F.col("node").alias("id"), F.col("component").alias("in_group"))
-    grouped = write_table(grouped.union(groups.select("component", "component").distinct()), f"{folder}/groups")
+    grouped = write_links(grouped.union(groups.select("component", "component").distinct()), f"{folder}/groups")
 
     sizes = grouped.groupBy("in_group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    sizes = write_table(sizes, f"{folder}/sizes")
+    sizes = write_links(sizes, f"{folder}/sizes")
     placed = grouped.join(sizes, "in_group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     # Every block meets every other one; a single block meets itself.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
