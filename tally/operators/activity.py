@@ -12,6 +12,8 @@ a group holding a third of all respondents costs no more shuffle than any other.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,10 +117,14 @@ def grouped_means_sql(spark: SparkSession, summary: DataFrame) -> DataFrame:
     return spark.sql(GROUPED_MEANS_SQL, summed=summary)
 
 
-def grouped_means_sql_view(spark: SparkSession, summary: DataFrame, view: str = "summed") -> DataFrame:
-    """The grouped means as SQL over a named temporary view of the summary."""
-    summary.createOrReplaceTempView(view)
-    return spark.sql(GROUPED_MEANS_SQL.replace("{summed}", "IDENTIFIER(:view)"), args={"view": view})
+def grouped_means_sql_view(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """The grouped means as SQL over a temporary view of the summary, which has a name of its own and goes again."""
+    view = f"summed_{uuid.uuid4().hex}"
+    summary.createTempView(view)
+    try:
+        return spark.sql(GROUPED_MEANS_SQL.replace("{summed}", "IDENTIFIER(:view)"), args={"view": view})
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def grouped_means_typed(summary: DataFrame) -> DataFrame:

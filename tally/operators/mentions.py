@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tally.functions import tokens as tokf
 from tally.sources.terms import checked_terms
 
-# Largest term list for which the full term-article product is formed.
-MAX_PAIR_TERMS = 10_000
+# Size of the sketches behind estimated counts: 2^18 slots, a standard error of about 0.2%.
+SKETCH_SIZE = 18
 
 
 def _token_rows(articles: DataFrame, *keep: str) -> DataFrame:
@@ -54,16 +54,14 @@ def mention_rows_stream(articles: DataFrame, terms: DataFrame, *keep: str) -> Da
 def term_article_pairs(articles: DataFrame, terms: DataFrame) -> DataFrame:
     """Every term with every article (the full product before any mention test).
 
-    The product is the requested output here.  The term list, of checked size, is
-    attached to each article as an array and exploded in the same task, so the rows
-    are generated where the article already is, without a join.
+    The product is the requested output here.  The term list is attached to each
+    article as one array, the result of a subquery, and exploded in the same task, so
+    the rows are generated where the article already is, without a join.
     """
-    _, n_terms = checked_terms(terms)
-    if n_terms > MAX_PAIR_TERMS:
-        raise ValueError(f"a full term-article product over {n_terms} terms is not a useful result")
-    term_array = F.array(*[F.lit(row["term"]) for row in terms.orderBy("term").collect()])
+    checked_terms(terms)
+    all_terms = terms.agg(F.sort_array(F.collect_set("term"))).scalar()
     lines = articles.select("line_id", "title").dropDuplicates(["line_id"])
-    return lines.select(F.explode(term_array).alias("term"), "line_id", "title")
+    return lines.withColumn("all_terms", all_terms).select(F.explode("all_terms").alias("term"), "line_id", "title")
 
 
 def term_mentions(articles: DataFrame, terms: DataFrame) -> DataFrame:
@@ -200,34 +198,12 @@ def term_search_all(articles: DataFrame, terms: DataFrame) -> DataFrame:
     return hits.where(F.col("n_terms") == F.lit(n_terms)).select("line_id", "title")
 
 
-def sample_fraction(n_lines: int, tolerance: float = 0.01, z: float = 4.0) -> float:
-    """Smallest line-sampling fraction whose scaled counts stay within ``tolerance * n_lines``.
+def term_doc_count_approx(articles: DataFrame, terms: DataFrame) -> DataFrame:
+    """Estimated articles per term in one pass over all texts, zero counts included.
 
-    A Bernoulli sample at fraction ``f`` estimates a count ``n <= N`` with standard
-    deviation ``sqrt(n (1 - f) / f) <= sqrt(N (1 - f) / (4 f))`` at worst; keeping ``z`` of
-    those deviations under ``tolerance * N`` gives ``f >= 1 / (1 + 4 tolerance^2 N / z^2)``.
-    Small corpora are read whole; a billion lines need a sample of a few in 100,000.
+    Each task sketches the line ids that mention a term, so only one sketch per term and
+    task is shuffled.  Re-delivered copies have the same id and count once.
     """
-    if n_lines <= 0:
-        return 1.0
-    return min(1.0, 1.0 / (1.0 + 4.0 * tolerance * tolerance * n_lines / (z * z)))
-
-
-def term_doc_count_approx(
-    articles: DataFrame, terms: DataFrame, n_lines: int, tolerance: float = 0.01, z: float = 4.0, seed: int = 0
-) -> DataFrame:
-    """Estimated articles per term from a sample of line ids, zero counts included.
-
-    Lines are kept when a seeded hash of their ``line_id`` falls under the sampling
-    fraction, so re-delivered copies are kept or dropped together and every run with
-    a new seed draws an independent sample.  Only sampled texts are tokenized, which
-    is where the time of an exact ranking goes.
-    """
-    fraction = sample_fraction(n_lines, tolerance, z)
-    unit = F.xxhash64(F.lit(int(seed)), F.col("line_id")).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    sampled = articles.where(unit < F.lit(fraction)) if fraction < 1.0 else articles
-    counts = mention_rows(sampled, terms).groupBy("term").agg(F.count("*").alias("n_sampled"))
-    return terms.join(counts, "term", "left").select(
-        "term",
-        F.round(F.coalesce(F.col("n_sampled"), F.lit(0)) / F.lit(fraction)).cast("long").alias("n_docs_est"),
-    )
+    sketch = F.hll_sketch_agg("line_id", F.lit(SKETCH_SIZE))
+    counts = mention_rows_stream(articles, terms).groupBy("term").agg(F.hll_sketch_estimate(sketch).alias("n"))
+    return terms.join(counts, "term", "left").select("term", F.coalesce("n", F.lit(0)).cast("long").alias("n_docs_est"))

@@ -8,7 +8,6 @@ so the article texts themselves are never shuffled.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,30 +92,13 @@ def article_length_quantiles_approx(articles: DataFrame, accuracy: int = 10_000)
     )
 
 
-def top_tokens_approx(
-    articles: DataFrame,
-    support: float = 0.01,
-    error: float = 0.001,
-    max_items: int = 1_000_000,
-) -> DataFrame:
-    """Tokens found in at least ``support`` of all articles, with estimated counts.
-
-    One pass feeds each article's distinct tokens into a frequent-items sketch per
-    task (``approx_top_k_accumulate``, a fixed-size map of at most ``max_items``
-    counters, Spark's limit being one million), and the task sketches are merged.
-    Counts are exact while the distinct tokens fit in the map; beyond that the
-    frequent-items error is about ``3.5 W / max_items`` for ``W`` token-article pairs.  The article count is one
-    small distinct count.  A token is reported when its
-    estimate reaches ``support - error/2`` of the article count, which reports every
-    token above ``support`` and none far below it while the sketch error stays within
-    ``error``.
+def top_tokens_approx(articles: DataFrame, support: float = 0.01) -> DataFrame:
+    """Tokens found in at least ``support`` of all articles, with their article counts.
+
+    Re-delivered copies have to be dropped before counting, and that already brings each
+    token's articles together in bounded memory.  So tokens are counted exactly, in
+    partial counts that spill, and none is lost however many there are.
     """
-    postings = token_postings(articles)
     n_lines = articles.select("line_id").distinct().count()
-    sketch = postings.agg(F.expr(f"approx_top_k_accumulate(token, {int(max_items)})").alias("sketch"))
-    k = max(1, min(int(max_items), int(math.ceil(1.0 / max(support - error, 1e-9)) * 1000)))
-    estimates = sketch.select(
-        F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("item")
-    ).select(F.col("item.item").alias("token"), F.col("item.count").cast("long").alias("n_docs_est"))
-    threshold = (support - error / 2.0) * n_lines
-    return estimates.where(F.col("n_docs_est") >= F.lit(threshold))
+    counts = token_postings(articles).groupBy("token").agg(F.count("*").alias("n_docs_est"))
+    return counts.where(F.col("n_docs_est") >= F.lit(support * n_lines))

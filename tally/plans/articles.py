@@ -8,7 +8,6 @@ wrote, read back.
 
 from __future__ import annotations
 
-import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +106,9 @@ def inverted_index(spark: SparkSession, tables_dir: str, set_name: str = "langua
 
 
 def rank_terms_from_index(spark: SparkSession, tables_dir: str, set_name: str = "languages") -> DataFrame:
-    index = ops.inverted_index(_articles(spark, tables_dir), _terms(spark, tables_dir, set_name))
-    return ops.rank_terms_from_index(index)
+    """Rank terms by the length of their posting lists, counted from the flat index."""
+    postings = ops.mention_rows(_articles(spark, tables_dir), _terms(spark, tables_dir, set_name))
+    return ops.rank_terms_from_postings(postings)
 
 
 def rank_terms_per_file(spark: SparkSession, tables_dir: str, set_name: str = "languages") -> DataFrame:
@@ -128,19 +128,9 @@ def term_search_all(spark: SparkSession, tables_dir: str, set_name: str = "singl
     return ops.term_search_all(_articles(spark, tables_dir), _terms(spark, tables_dir, set_name))
 
 
-def term_doc_count_approx(
-    spark: SparkSession, tables_dir: str, set_name: str = "languages", seed: int | None = None
-) -> DataFrame:
-    """Per-term article counts estimated from a line sample sized to the corpus.
-
-    The corpus size comes from a distinct count of line ids alone, which reads one
-    column of the dump and no text.
-    """
-    articles = _articles(spark, tables_dir)
-    lines = _lines(spark, tables_dir)
-    n_lines = dump.with_parse(lines).where(F.col("valid")).select("line_id").distinct().count()
-    draw = random.SystemRandom().randrange(1 << 31) if seed is None else seed
-    return ops.term_doc_count_approx(articles, _terms(spark, tables_dir, set_name), n_lines, seed=draw)
+def term_doc_count_approx(spark: SparkSession, tables_dir: str, set_name: str = "languages") -> DataFrame:
+    """Estimated article counts per term, in one pass over the dump."""
+    return ops.term_doc_count_approx(_articles(spark, tables_dir), _terms(spark, tables_dir, set_name))
 
 
 def term_report(spark: SparkSession, tables_dir: str, set_name: str = "languages", out_dir: str | None = None,

@@ -38,6 +38,9 @@ def cast_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.cast_measures(_lines(spark, tables_dir))
 
 
+SUMMARY_SCHEMA = "working string, sex string, age string, primaryNeeds double, work double, other double"
+
+
 def respondent_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the data lines that fail validation, with the first failing check."""
     bad = src.quarantine(src.classify_lines(_lines(spark, tables_dir)))
@@ -71,9 +74,11 @@ def activity_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     run = new_run_dir(spark, out_dir, "activity_report")
     write_table(src.quarantine(classified), f"{run}/quarantine")
     rows = write_table(src.valid_rows(classified), f"{run}/rows")
-    tables = src.write_typed(rows, f"{run}/respondents")
-    typed = rows.sparkSession.read.parquet(*tables)
-    report = act.grouped_means(act.activity_summary(typed))
+    # Files with different headers become different tables, and each is summarized by its own columns.
+    summary = spark.createDataFrame([], SUMMARY_SCHEMA)
+    for table in src.write_typed(rows, f"{run}/respondents"):
+        summary = summary.union(act.activity_summary(spark.read.parquet(table)).select(*summary.columns))
+    report = act.grouped_means(summary)
     return act.sort_by_keys(write_table(report, f"{run}/report"))
 
 

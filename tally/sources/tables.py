@@ -9,8 +9,6 @@ directory (``spark.checkpoint.dir``), which on a cluster names shared storage.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +28,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    On a local master with no folder configured, a private folder is created and
-    registered, which is what tests and single-machine runs need.  On a cluster the
-    folder must be configured, because a machine-local folder is not shared.
+    With none configured, a folder under the session's warehouse, which all executors
+    share, takes its place.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running tally jobs")
-    path = tempfile.mkdtemp(prefix="tally-checkpoints-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:

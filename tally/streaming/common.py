@@ -25,15 +25,10 @@ from tally.sources.tables import checkpoint_dir, new_run_dir
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table landing in ``landing_dir`` (``<table>*.parquet``)."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    """Stream the Parquet files of one table landing in ``landing_dir`` (``<table>*.parquet``, files or folders)."""
+    landed = f"{landing_dir.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(landed).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landed)
 
 
 def once_per_line(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
@@ -73,12 +68,12 @@ def write_batch_once(df: DataFrame, path: str) -> None:
     """Write one micro-batch's output to its own folder unless a committed copy exists.
 
     A committed folder carries ``_SUCCESS``; a replay of the same batch id after a
-    failure finds it and writes nothing.  Files of an uncommitted attempt stay under
-    ``_temporary``, which readers ignore.
+    failure finds it and writes nothing.  A folder without it was left by an attempt of
+    the same batch that broke off, perhaps after moving its files, and is written anew.
     """
     if _fs_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def partials_to(stream: DataFrame, path: str, checkpoint: str, name: str,

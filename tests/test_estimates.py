@@ -77,12 +77,11 @@ def test_frequent_tokens_report(spark, scale):
         assert abs(est - exact[token]) <= 0.001 * n
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_sampled_term_counts_within_tolerance(spark, seed):
+def test_estimated_term_counts_within_tolerance(spark):
     d = tables("sf0.1")
     n = _n_lines(d)
     exact = dict(duck(d, sql.RANK_DENSE.replace("{terms}", "function_words")))
-    got = dict(text_jobs.term_doc_count_approx(spark, d, "function_words", seed=seed).collect())
+    got = dict(text_jobs.term_doc_count_approx(spark, d, "function_words").collect())
     assert set(got) == set(exact)
     for term, count in exact.items():
         assert abs(got[term] - count) <= 0.01 * n, term

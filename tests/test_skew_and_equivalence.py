@@ -17,6 +17,7 @@ from tally.operators import audit
 from tally.operators import mentions as ops
 from tally.operators import tokens as tok
 from tally.plans import survey as survey_jobs
+from tally.streaming.common import landing_stream, write_batch_once
 from tests.compare import rows
 from tests.conftest import tables
 
@@ -100,3 +101,50 @@ def test_published_wide_table_round_trips(spark, out_dir):
         assert r["respondent_id"] == loaded[(r["file_name"], r["line_no"])]["respondent_id"]
         assert [(f["name"], f["value"]) for f in fields] == [(k, r[k]) for k in wide[0].asDict() if k not in (
             "file_name", "line_no", "respondent_id")]
+
+
+def test_long_term_lists_and_many_tokens_are_whole(spark):
+    articles = spark.range(20).selectExpr("id as line_id", "'t' as title", "concat('w', id, ' v', id) as text")
+    terms = spark.range(10_001).selectExpr("concat('t', id) as term")
+    pairs = ops.term_article_pairs(articles, terms)
+    assert pairs.schema["term"].dataType.simpleString() == "string"
+    assert pairs.count() == 20 * 10_001
+    assert tok.top_tokens_approx(articles, 0.01).count() == 40
+
+
+def test_an_interrupted_batch_is_written_once(spark, out_dir):
+    path = f"{out_dir}/batch_id=0"
+    spark.range(10).write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")
+    write_batch_once(spark.range(10), path)
+    write_batch_once(spark.range(10), path)
+    assert spark.read.parquet(path).count() == 10
+
+
+def test_a_landing_table_may_be_a_folder(spark, out_dir):
+    landing = f"{out_dir}/landing"
+    spark.range(10).repartition(3).write.parquet(f"{landing}/dump_lines.parquet")
+    stream = landing_stream(spark, landing, "dump_lines")
+    query = stream.writeStream.format("memory").queryName("landed_folder").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed_folder").count() == 10
+
+
+def _landed(spark, folder, files):
+    """Made up for the test: survey files with a header and one respondent each."""
+    lines = [(name, i, value) for name, values in files.items() for i, value in enumerate(values, 1)]
+    columns = "file_name string, line_no bigint, value string"
+    df = spark.createDataFrame(lines, columns).selectExpr(
+        "xxhash64(file_name, line_no) as line_id", "file_name", "line_no", "timestamp'2026-02-02' as arrived_at", "value"
+    )
+    df.write.parquet(f"{folder}/respondent_lines.parquet")
+    return folder
+
+
+def test_report_over_files_with_different_headers(spark, out_dir):
+    head = "tucaseid,telfs,tesex,teage,t010101,t050101,t020101"
+    files = {"a.csv": [head, "1,1,1,30,600,60,60"], "b.csv": [f"{head},t020102", "2,1,1,30,600,60,60,480"]}
+    report = survey_jobs.activity_report(spark, _landed(spark, f"{out_dir}/two", files)).collect()
+    assert [tuple(r) for r in report] == [("working", "male", "active", 10.0, 1.0, 5.0)]
+    empty = survey_jobs.activity_report(spark, _landed(spark, f"{out_dir}/none", {"a.csv": [head, "1,x"]}))
+    assert empty.count() == 0

@@ -14,15 +14,16 @@ from tests.compare import assert_same
 from tests.conftest import tables
 
 
-def _cleaned(scale: str, drop: str) -> str:
+def _cleaned(scale: str, drop: str, repeated_headers: bool = False) -> str:
     """A copy of the landed tables whose respondent lines omit the quarantined ``drop`` reasons."""
+    headers = "" if repeated_headers else "OR kind = 'header_copy'"
     src = tables(scale)
     out = tempfile.mkdtemp(prefix="tally-clean-")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW respondent_lines AS SELECT * FROM read_parquet('{src}/respondent_lines.parquet')")
     bad = sql.RESPONDENT_QUARANTINE.replace(
         "SELECT file_name, line_no, value, reason FROM v WHERE reason IS NOT NULL",
-        f"SELECT file_name, line_no FROM v WHERE reason IN ({drop}) OR kind = 'header_copy'",
+        f"SELECT file_name, line_no FROM v WHERE reason IN ({drop}) {headers}",
     )
     con.execute(f"""
         COPY (SELECT * FROM respondent_lines
@@ -43,7 +44,7 @@ def test_wide_scan_reads_clean_files(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_cast_measures_skips_short_lines_and_types_the_rest(spark, scale):
-    d = _cleaned(scale, "'empty_measure', 'not_a_number'")
+    d = _cleaned(scale, "'empty_measure', 'not_a_number'", repeated_headers=True)
     assert_same(jobs.cast_measures(spark, d), d, _load_without_position(sql.RESPONDENT_LOAD))
 
 
