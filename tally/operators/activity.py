@@ -13,6 +13,7 @@ a group holding a third of all respondents costs no more shuffle than any other.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ SUMMARY_SCHEMA = T.StructType(
     + [T.StructField(f, T.DoubleType(), True) for f in sv.FAMILIES]
 )
 KEYS = list(sv.LABEL_COLUMNS)
+# Activity columns aggregated in one pass, few enough for compiled aggregates.
+COLUMNS_PER_PASS = 36
 
 
 def _labels() -> list[Column]:
@@ -213,17 +216,27 @@ def major_category_hours(respondents: DataFrame) -> DataFrame:
 
 
 def activity_participation(respondents: DataFrame) -> DataFrame:
-    """Per activity and working status: rows, rows doing it, their share and mean minutes."""
+    """Per activity and working status: rows, rows doing it, their share and mean minutes.
+
+    The columns are aggregated as they are, some at a time, and only the few resulting
+    rows are turned into one row per activity.
+    """
     activities = sv.activity_columns(respondents.columns)
     kept = labor_force(respondents).select(
         sv.working_label(F.col("telfs")).alias("working"), *[F.col(a).cast("double") for a in activities]
     )
-    long = _unpivot(kept, ["working"], activities, "activity", "minutes")
-    stats = long.groupBy("activity", "working").agg(
-        F.count("minutes").alias("n_rows"),
-        F.count_if(F.col("minutes") > 0).alias("n_doing"),
-        F.avg(F.when(F.col("minutes") > 0, F.col("minutes"))).alias("mean_minutes"),
-    )
+    parts = []
+    for start in range(0, len(activities), COLUMNS_PER_PASS):
+        per_activity = [
+            F.struct(
+                F.lit(name).alias("activity"), F.count(name).alias("n_rows"),
+                F.count_if(F.col(name) > 0).alias("n_doing"),
+                F.avg(F.when(F.col(name) > 0, F.col(name))).alias("mean_minutes"),
+            )
+            for name in activities[start:start + COLUMNS_PER_PASS]
+        ]
+        parts.append(kept.groupBy("working").agg(F.array(*per_activity).alias("stats")).select("working", F.inline("stats")))
+    stats = reduce(DataFrame.unionByName, parts)
     share = F.when(F.col("n_rows") > 0, F.col("n_doing") / F.col("n_rows"))
     return stats.select("activity", "working", "n_rows", "n_doing", share.alias("share"), "mean_minutes")
 
@@ -231,10 +244,15 @@ def activity_participation(respondents: DataFrame) -> DataFrame:
 def respondent_duplicate_ids(respondents: DataFrame) -> DataFrame:
     """Ids on two or more rows, with how many distinct versions of the row they have.
 
-    Rows are first grouped on every column (grouping treats nulls as equal), which
-    collapses exact copies map-side; the versions are then counted per id.
+    A row's version is a digest of all its columns, so the shuffle carries ids and digests
+    instead of whole rows.  Adding 0.0 makes a negative zero equal to zero.
     """
-    versions = respondents.groupBy(*respondents.columns).agg(F.count("*").alias("copies"))
+    values = [
+        (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).alias(f.name)
+        for f in respondents.schema.fields
+    ]
+    keyed = respondents.select("respondent_id", F.sha2(F.to_json(F.struct(*values)), 256).alias("version"))
+    versions = keyed.groupBy("respondent_id", "version").agg(F.count("*").alias("copies"))
     per_id = versions.groupBy("respondent_id").agg(
         F.sum("copies").cast("long").alias("n_rows"), F.count("*").alias("n_versions")
     )

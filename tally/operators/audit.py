@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import dump as dumpf
+from tally.sources.tables import store
 
 DEFAULT_LAG_SECONDS = 3600
 RANGE_WIDTH = 1 << 20
@@ -78,13 +79,14 @@ def duplicate_articles(articles: DataFrame, width: int = RANGE_WIDTH) -> DataFra
 def duplicate_article_members(articles: DataFrame) -> DataFrame:
     """The flat form of :func:`duplicate_articles`: one row per member line of a copy group.
 
-    Members are joined to their group's count on the group key; adaptive execution's
-    skew-join handling splits the partition of a group that holds a large share of lines.
+    Members are joined to their group's count on the group key.  The counts are stored
+    first, so that both sides are shuffled for the join and adaptive execution can split
+    a group that holds a large share of lines.
     """
     keyed = _keyed(articles)
     keys = ["title", "digest", "n_chars"]
     groups = keyed.groupBy(*keys).agg(F.count("*").alias("n_copies"), F.min("line_id").alias("first_line_id"))
-    dupes = groups.where(F.col("n_copies") >= 2)
+    dupes = store(groups.where(F.col("n_copies") >= 2), "copy-groups")
     return keyed.join(dupes, keys).select("first_line_id", "line_id", "title", "n_copies")
 
 

@@ -148,6 +148,29 @@ def rank_terms_from_postings(postings: DataFrame) -> DataFrame:
     return sort_by_count(postings.groupBy("term").agg(F.count("*").alias("n_docs")))
 
 
+def ranking_changes(articles: DataFrame, terms: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """The rankings as they stood at the end of two landing days, side by side.
+
+    ``articles`` carry ``landed_day``, and days count from 1970-01-01 (UTC).  Both counts
+    come from one pass.  A term unmentioned by a day has count 0 and no rank; each rank is
+    numbered over one row per term of the list.
+    """
+    def by(day: int) -> F.Column:
+        return F.count_if(F.col("landed_day") <= F.lit(day))
+
+    mentions = mention_rows(articles, terms, "landed_day")
+    counts = mentions.groupBy("term").agg(by(first_day).alias("n_docs_first"), by(last_day).alias("n_docs_last"))
+
+    def rank(n_docs: str) -> F.Column:
+        order = Window.orderBy(F.col(n_docs).desc(), F.col("term").asc())
+        return F.when(F.col(n_docs) > 0, F.row_number().over(order))
+
+    ranked = counts.where((F.col("n_docs_first") > 0) | (F.col("n_docs_last") > 0)).select(
+        "*", rank("n_docs_first").alias("rank_first"), rank("n_docs_last").alias("rank_last")
+    )
+    return ranked.withColumn("rank_change", F.col("rank_first") - F.col("rank_last"))
+
+
 def rank_terms_per_file(articles: DataFrame, terms: DataFrame) -> DataFrame:
     """Ranking within each dump file; ``rank`` 1 for the highest count, ties by term."""
     counts = mention_rows(articles, terms, "dump_file").groupBy("dump_file", "term").agg(

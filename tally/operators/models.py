@@ -9,6 +9,7 @@ A missing minute value is read as no time spent when building features.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -118,3 +119,54 @@ def respondent_profile_clusters(respondents: DataFrame, k: int = 4, seed: int =
     return placed.select(
         "respondent_id", *sv.FAMILIES, F.when(complete, F.col("cluster").cast("int")).alias("cluster")
     )
+
+
+EFFECTS = ("working", "male", "young", "elder")
+EFFECTS_SCHEMA = "family string, effect string, coefficient double, std_error double, n_rows bigint"
+
+
+def _least_squares(cells: list, family: str) -> list[tuple]:
+    """Fit one family's hours from the size, mean and variance of each combination of indicators."""
+    cells = [c for c in cells if c[f"{family}_n"]]
+    n = sum(c[f"{family}_n"] for c in cells)
+    names = ("constant", *EFFECTS)
+    design = np.array([[1.0, *(float(c[e]) for e in EFFECTS)] for c in cells]).reshape(-1, len(names))
+    if not cells or np.linalg.matrix_rank(design) < len(names):
+        return [(family, name, None, None, n) for name in names]
+    size, mean, variance = (
+        np.array([float(c[f"{family}_{stat}"]) for c in cells]) for stat in ("n", "mean", "variance")
+    )
+    inverse = np.linalg.inv(design.T @ (design * size[:, None]))
+    fitted = inverse @ (design.T @ (size * mean))
+    free = n - len(names)
+    errors = [None] * len(names)
+    if free:
+        squares = float((size * (variance + (mean - design @ fitted) ** 2)).sum())
+        errors = [float(e) for e in np.sqrt(np.diag(inverse) * squares / free)]
+    return [(family, name, float(b), e, n) for name, b, e in zip(names, fitted, errors)]
+
+
+def family_hours_effects(respondents: DataFrame) -> DataFrame:
+    """Effect of working status, sex and age on daily family hours, each with the others fixed.
+
+    Ordinary least squares of each family's hours on four indicators: working, male, young
+    and elder, against people of active age.  Spark reduces the labor-force rows to the
+    count, mean and variance of each combination of indicators.  Those dozen rows hold all
+    that the fit needs, so it is exact however many respondents there are.  Coefficients are
+    null where the data don't determine all of them; standard errors also where no row is spare.
+    """
+    telfs, teage = F.col("telfs"), F.col("teage")
+    young = F.coalesce((teage >= 15) & (teage <= 22), F.lit(False))
+    active = F.coalesce((teage >= 23) & (teage <= 55), F.lit(False))
+    rows = act.labor_force(respondents).select(
+        ((telfs >= 1) & (telfs < 3)).alias("working"), F.coalesce(F.col("tesex") == 1, F.lit(False)).alias("male"),
+        young.alias("young"), (~young & ~active).alias("elder"), *act.family_hours_columns(respondents.columns),
+    )
+    stats = []
+    for family in sv.FAMILIES:
+        known = F.when(~F.isnan(family), F.col(family))
+        stats += [F.count(known).alias(f"{family}_n"), F.avg(known).alias(f"{family}_mean"),
+                  F.var_pop(known).alias(f"{family}_variance")]
+    cells = rows.groupBy(*EFFECTS).agg(*stats).collect()
+    effects = [row for family in sv.FAMILIES for row in _least_squares(cells, family)]
+    return respondents.sparkSession.createDataFrame(effects, EFFECTS_SCHEMA)

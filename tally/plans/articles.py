@@ -8,6 +8,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tally.operators import audit
 from tally.operators import mentions as ops
 from tally.operators import tokens as tok
+from tally.operators import topics
 from tally.sources import dump
 from tally.sources.tables import new_run_dir, read_table, spread, write_table
 from tally.sources.terms import term_list
@@ -157,6 +159,45 @@ def term_report(spark: SparkSession, tables_dir: str, set_name: str = "languages
     return ops.sort_by_count(write_table(ranking, f"{run}/ranking"))
 
 
+def term_report_from_files(spark: SparkSession, path: str, terms: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Rank ``terms`` over the text dump files under ``path``, quarantining lines that do not parse.
+
+    Each line of a file counts once, equal lines separately.
+    """
+    lines = dump.read_text_files(spark, path)
+    run = new_run_dir(spark, out_dir, "term_report_from_files")
+    write_table(dump.quarantine_rows(lines).select("dump_file", "value", "reason"), f"{run}/quarantine")
+    mentions = ops.mention_rows_stream(dump.article_rows(lines), terms)
+    return ops.sort_by_count(write_table(ops.rank_terms_from_postings(mentions), f"{run}/ranking"))
+
+
+def term_report_changes(spark: SparkSession, tables_dir: str, set_name: str = "languages",
+                        first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Compare the ranking at the end of two landing days (UTC): by default the latest and a week before."""
+    day = F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000))
+    lines = _lines(spark, tables_dir).withColumn("landed_day", day)
+    epoch = dt.date(1970, 1, 1)
+    last = (last_day - epoch).days if last_day else lines.agg(F.max("landed_day")).first()[0] or 0
+    first = (first_day - epoch).days if first_day else last - 7
+    articles = dump.article_rows(lines, "landed_day")
+    return ops.ranking_changes(articles, _terms(spark, tables_dir, set_name), first, last)
+
+
+def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most characteristic tokens of each article."""
+    return topics.article_keywords(_token_articles(spark, tables_dir), k)
+
+
+def article_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Topics of the dump with their leading words, and each article's main topic."""
+    return topics.article_topics(_token_articles(spark, tables_dir), k)
+
+
+def title_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article titles by the number of other articles that mention them."""
+    return topics.title_mentions(_token_articles(spark, tables_dir))
+
+
 def term_report_dense(spark: SparkSession, tables_dir: str, set_name: str = "languages",
                       out_dir: str | None = None) -> DataFrame:
     return term_report(spark, tables_dir, set_name, out_dir, method="dense")

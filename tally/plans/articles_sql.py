@@ -153,3 +153,33 @@ groups AS (SELECT title, text, min(line_id) AS first_line_id, count(*)::BIGINT A
            FROM articles GROUP BY title, text HAVING count(*) >= 2)
 SELECT g.first_line_id, a.line_id, a.title, g.n_copies FROM articles a JOIN groups g USING (title, text)
 """
+
+ARTICLE_KEYWORDS = _ARTICLES + _TOKENS + """,
+times AS (SELECT a.line_id, u.token, count(*)::BIGINT AS n_times
+          FROM articles a, unnest(string_split(a.text, ' ')) AS u(token) WHERE u.token <> '' GROUP BY ALL),
+freq AS (SELECT token, count(*) AS n_docs FROM postings GROUP BY token),
+scored AS (SELECT line_id, token, n_times,
+                  round(n_times * ln(((SELECT count(*) FROM articles) + 1) / (n_docs + 1)), 6) AS score
+           FROM times JOIN freq USING (token)),
+ranked AS (SELECT line_id, CAST(row_number() OVER (PARTITION BY line_id ORDER BY score DESC, token) AS INTEGER) AS rank,
+                  token, n_times, score FROM scored)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+# Padding both sides with a space states "between spaces or the ends of the text".
+TITLE_MENTIONS = _ARTICLES + """,
+titles AS (SELECT DISTINCT title FROM articles WHERE title <> '')
+SELECT t.title, count(*)::BIGINT AS n_docs
+FROM titles t JOIN articles a ON a.title <> t.title AND contains(' ' || a.text || ' ', ' ' || t.title || ' ')
+GROUP BY t.title ORDER BY n_docs DESC, t.title
+"""
+
+RANKING_CHANGES = _ARTICLES + _TERMS + """,
+last AS (SELECT max(arrived_at)::DATE AS day FROM dump_lines),
+counts AS (SELECT p.term, count_if(a.arrived_at::DATE <= l.day - 7)::BIGINT AS n_docs_first, count(*)::BIGINT AS n_docs_last
+           FROM pairs p JOIN articles a USING (line_id), last l GROUP BY p.term),
+ranked AS (SELECT *, CASE WHEN n_docs_first > 0 THEN row_number() OVER (ORDER BY n_docs_first DESC, term) END AS f,
+                  row_number() OVER (ORDER BY n_docs_last DESC, term) AS l FROM counts)
+SELECT term, n_docs_first, n_docs_last, f::INTEGER AS rank_first, l::INTEGER AS rank_last,
+       (f - l)::INTEGER AS rank_change FROM ranked
+"""

@@ -38,32 +38,49 @@ def cast_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.cast_measures(_lines(spark, tables_dir))
 
 
-SUMMARY_SCHEMA = "working string, sex string, age string, primaryNeeds double, work double, other double"
-
-
 def respondent_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the data lines that fail validation, with the first failing check."""
     bad = src.quarantine(src.classify_lines(_lines(spark, tables_dir)))
     return write_table(bad, new_run_dir(spark, out_dir, "respondent_quarantine"))
 
 
+def _checked(classified: DataFrame, run: str) -> DataFrame:
+    """Check the lines once, publish the quarantine and return the valid rows."""
+    checked = write_table(src.checked_rows(classified), f"{run}/checked", partition_by=["valid"])
+    write_table(checked.where("not valid").select("file_name", "line_no", "value", "reason"), f"{run}/quarantine")
+    return checked.where("valid").select("file_name", "line_no", "respondent_id", "fields", "header")
+
+
 def respondent_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every landed line; publish the typed wide table and the quarantine.
 
     Returns the valid lines as ``(file_name, line_no, respondent_id, fields)``.
     """
-    classified = src.classify_lines(_lines(spark, tables_dir))
     run = new_run_dir(spark, out_dir, "respondent_load")
-    write_table(src.quarantine(classified), f"{run}/quarantine")
-    rows = write_table(src.valid_rows(classified), f"{run}/rows")
+    rows = _checked(src.classify_lines(_lines(spark, tables_dir)), run)
     src.write_typed(rows, f"{run}/respondents")
     return rows.drop("header")
 
 
+def respondent_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish and return one current row per respondent, from the file that landed last."""
+    return write_table(src.latest_rows(_lines(spark, tables_dir)), new_run_dir(spark, out_dir, "respondent_latest"))
+
+
 def survey_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.file_audit(src.classify_lines(_lines(spark, tables_dir)))
 
 
+def _report(spark: SparkSession, classified: DataFrame, run: str) -> DataFrame:
+    """Publish quarantine, typed tables and report of classified lines; return the report."""
+    rows = _checked(classified, run)
+    # Files with different headers become different tables, and each is summarized by its own columns.
+    summary = spark.createDataFrame([], act.SUMMARY_SCHEMA)
+    for table in src.write_typed(rows, f"{run}/respondents"):
+        summary = summary.union(act.activity_summary(table).select(*summary.columns))
+    return act.sort_by_keys(write_table(act.grouped_means(summary), f"{run}/report"))
+
+
 def activity_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed CSV lines to the published time-use report.
 
@@ -71,15 +88,12 @@ def activity_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table and computes the report from that table.
     """
     classified = src.classify_lines(_lines(spark, tables_dir))
-    run = new_run_dir(spark, out_dir, "activity_report")
-    write_table(src.quarantine(classified), f"{run}/quarantine")
-    rows = write_table(src.valid_rows(classified), f"{run}/rows")
-    # Files with different headers become different tables, and each is summarized by its own columns.
-    summary = spark.createDataFrame([], SUMMARY_SCHEMA)
-    for table in src.write_typed(rows, f"{run}/respondents"):
-        summary = summary.union(act.activity_summary(spark.read.parquet(table)).select(*summary.columns))
-    report = act.grouped_means(summary)
-    return act.sort_by_keys(write_table(report, f"{run}/report"))
+    return _report(spark, classified, new_run_dir(spark, out_dir, "activity_report"))
+
+
+def activity_report_from_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The same report from the headered CSV files under ``path``, whose columns may differ."""
+    return _report(spark, src.classify_files(spark, path), new_run_dir(spark, out_dir, "activity_report_from_files"))
 
 
 # Reports over the typed wide table.
@@ -166,6 +180,11 @@ def weighted_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.weighted_means(_respondents(spark, tables_dir))
 
 
+def family_hours_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How working status, sex and age each shift daily family hours, the others staying fixed."""
+    return models.family_hours_effects(_respondents(spark, tables_dir))
+
+
 def group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.group_sizes(_respondents(spark, tables_dir))
 

@@ -213,3 +213,17 @@ SELECT working, sex, age, count(*)::BIGINT AS n_rows, sum(tufinlwgt) AS weight,
        round(sum(other * tufinlwgt) / sum(CASE WHEN other IS NOT NULL THEN tufinlwgt END), 1) AS other
 FROM summary GROUP BY working, sex, age ORDER BY working, sex, age
 """
+
+RESPONDENT_LATEST = _LINES + """,
+landed AS (SELECT file_name, min(arrived_at) AS landed_at FROM respondent_lines GROUP BY file_name),
+ids AS (SELECT DISTINCT line_id, file_name, line_no FROM respondent_lines),
+rows AS (SELECT v.fields[1] AS respondent_id, v.file_name, v.line_no, l.landed_at, i.line_id,
+                list_transform(range(2, len(v.fields) + 1),
+                               lambda i: struct_pack(name := v.names[i], value := CAST(v.fields[i] AS DOUBLE))) AS fields
+         FROM v JOIN landed l USING (file_name) JOIN ids i ON i.file_name = v.file_name AND i.line_no = v.line_no
+         WHERE v.kind = 'data' AND v.reason IS NULL AND v.fields[1] <> '')
+SELECT respondent_id, file_name, line_no, count(*) OVER (PARTITION BY respondent_id)::BIGINT AS n_lines, fields
+FROM rows
+QUALIFY row_number() OVER (PARTITION BY respondent_id
+                           ORDER BY landed_at DESC, file_name DESC, line_no DESC, line_id DESC) = 1
+"""

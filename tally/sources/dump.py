@@ -13,10 +13,11 @@ texts just to drop a fraction of a percent of rows would dominate the cost at sc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import dump as dumpf
+from tally.sources.tables import one_per_line
 
 LINE_COLUMNS = ["line_id", "dump_file", "line_no", "written_at", "arrived_at"]
 
@@ -33,6 +34,19 @@ def with_parse(lines: DataFrame, head: int = dumpf.HEAD_WIDTH, tail: int = dumpf
     )
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` as ``(line_id, dump_file, line_no, value)``.
+
+    Files carry no ids, so ``line_id`` only tells the lines of one scan apart, and
+    ``line_no`` is null: a large file is read in pieces whose lines nobody has counted.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_path").alias("dump_file"),
+        F.lit(None).cast("long").alias("line_no"), "value",
+    )
+
+
 def article_rows(lines: DataFrame, *extra: str) -> DataFrame:
     """Valid lines as ``(line_id, title, text, *extra)``; re-delivered copies still present.
 
@@ -47,11 +61,8 @@ def article_rows(lines: DataFrame, *extra: str) -> DataFrame:
 
 def articles(lines: DataFrame) -> DataFrame:
     """One row per valid line id with its landing columns, title and text."""
-    return (
-        article_rows(lines, "dump_file", "line_no", "written_at", "arrived_at")
-        .dropDuplicates(["line_id"])
-        .select(*LINE_COLUMNS, "title", "text")
-    )
+    rows = article_rows(lines, "dump_file", "line_no", "written_at", "arrived_at")
+    return one_per_line(rows).select(*LINE_COLUMNS, "title", "text")
 
 
 def quarantine_rows(lines: DataFrame) -> DataFrame:
@@ -69,7 +80,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def text_lines(lines: DataFrame) -> DataFrame:
     """The dump as plain text: one row per line id, value exactly as stored."""
-    return lines.select("line_id", "dump_file", "line_no", "value").dropDuplicates(["line_id"]).drop("line_id")
+    return one_per_line(lines.select("line_id", "dump_file", "line_no", "value")).drop("line_id")
 
 
 def strict_articles(lines: DataFrame) -> DataFrame:
@@ -84,8 +95,7 @@ def strict_articles(lines: DataFrame) -> DataFrame:
     )
     checked = F.when(reason.isNull(), F.lit(True)).otherwise(fail)
     return (
-        lines.select("line_id", "value")
-        .dropDuplicates(["line_id"])
+        one_per_line(lines.select("line_id", "dump_file", "value"))
         .where(checked)
         .select(dumpf.title(value).alias("title"), dumpf.text(value).alias("text"))
     )

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_SUFFIX = ".parquet"
+# A table whose rows take up to this many bytes is sent whole to every task that joins it.
+BROADCAST_BYTES = 64 << 20
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -68,6 +71,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the session's checkpoint folder and read it back."""
+    return write_table(df, new_run_dir(df.sparkSession, None, name))
+
+
+def join_side(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """Prepare the smaller table of a join: broadcast when its rows prove small, stored otherwise.
+
+    A table aggregated on the join key would keep that partitioning, and adaptive
+    execution then can't split a hot key of the other side.  A stored one is shuffled
+    for the join, which lets it.
+    """
+    n_bytes = table.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
+    return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else store(table, "join-side")
+
+
+def one_per_line(lines: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of whole lines.
+
+    The rows are shuffled by ``line_id`` first, so they are sorted once, after the
+    shuffle, and not a second time before it.
+    """
+    return lines.repartition("line_id").dropDuplicates(["line_id"])
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least as many partitions as there are cores.
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A term list up to this many distinct terms is broadcast to every task; beyond it
-# the token-to-term match becomes a shuffled join that adaptive execution can split.
-MAX_BROADCAST_TERMS = 200_000
+from tally.sources.tables import join_side
+
+# What a row takes in memory besides its term.
+ROW_OVERHEAD = 40
 
 
 def term_list(term_sets: DataFrame, set_name: str | None = "languages") -> DataFrame:
@@ -25,8 +26,8 @@ def checked_terms(terms: DataFrame, allow_empty_list: bool = True) -> tuple[Data
     """Validate a term list and choose how it joins.
 
     One small aggregate returns the number of terms and whether one is empty; an
-    empty term raises ``ValueError``.  The list is marked for broadcast only when its
-    size is proven small, otherwise it joins by shuffle.
+    empty term raises ``ValueError``.  The list is broadcast only when its size is proven
+    small, otherwise it joins by a shuffle that can split hot tokens.
     """
     stats = terms.agg(F.count("*").alias("n"), F.count_if(F.col("term") == F.lit("")).alias("n_empty")).first()
     n_terms, n_empty = int(stats["n"]), int(stats["n_empty"])
@@ -34,5 +35,4 @@ def checked_terms(terms: DataFrame, allow_empty_list: bool = True) -> tuple[Data
         raise ValueError("the term list holds an empty term, which no token can equal")
     if n_terms == 0 and not allow_empty_list:
         raise ValueError("the term list is empty")
-    joinable = F.broadcast(terms) if n_terms <= MAX_BROADCAST_TERMS else terms
-    return joinable, n_terms
+    return join_side(terms, F.octet_length("term") + F.lit(ROW_OVERHEAD)), n_terms

@@ -8,10 +8,11 @@
   a re-delivery can land, ``redelivery_window`` switches to
   ``dropDuplicatesWithinWatermark`` and the state stays bounded.  Large deployments
   should use the RocksDB state store provider.
-* **Append outputs** use Spark's file sink, whose commit log makes them exactly-once.
-* **Running aggregates** are stored as per-batch partial aggregates, written once per
-  batch id; a result is the sum of the partials, so every update is small and a
-  replayed batch finds its partials already committed.
+* **Outputs** are written once per micro-batch, each to its own folder; a replayed
+  batch finds them committed.  One stream writes all outputs of a job, so a job keeps the
+  seen line ids once and reads each batch once.
+* **Running results** are whole tables as of each batch: the one before plus what the
+  batch adds.  The work of a batch therefore doesn't grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from tally.sources.tables import checkpoint_dir, new_run_dir
 
+# Landed files taken into one micro-batch.
+FILES_PER_BATCH = 1000
 
-def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+
+def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of one table landing in ``landing_dir`` (``<table>*.parquet``, files or folders)."""
     landed = f"{landing_dir.rstrip('/')}/{table}*.parquet"
     schema = spark.read.parquet(landed).schema
@@ -45,18 +49,6 @@ def run_dirs(spark: SparkSession, out_dir: str | None, job: str) -> tuple[str, s
     return out, ckpt
 
 
-def append_to(stream: DataFrame, path: str, checkpoint: str, name: str):
-    """Start an exactly-once append of ``stream`` to Parquet at ``path``."""
-    return (
-        stream.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,15 +68,18 @@ def write_batch_once(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def partials_to(stream: DataFrame, path: str, checkpoint: str, name: str,
-                partial: Callable[[DataFrame], DataFrame]):
-    """Start a stream that stores ``partial(batch)`` under ``path/batch_id=N`` for each batch."""
+def batches_to(stream: DataFrame, checkpoint: str, name: str, store: Callable[[DataFrame, int], None]):
+    """Start a stream that hands each batch to ``store`` with its id; the batch is evaluated once."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(partial(batch), f"{path}/batch_id={batch_id}")
+    def store_kept(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            store(kept, batch_id)
+        finally:
+            kept.unpersist()
 
     return (
-        stream.writeStream.foreachBatch(store)
+        stream.writeStream.foreachBatch(store_kept)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
@@ -92,6 +87,33 @@ def partials_to(stream: DataFrame, path: str, checkpoint: str, name: str,
     )
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What batch ``batch_id`` wrote under ``path``; nothing before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(path, batch_id))
+
+
+def add_to_totals(partial: DataFrame, path: str, batch_id: int, schema: str, keys: list[str]) -> DataFrame:
+    """Store the totals as of this batch: those of the batch before plus ``partial``, summed per key."""
+    spark = partial.sparkSession
+    both = read_batch(spark, path, batch_id - 1, schema).unionByName(partial)
+    sums = [F.sum(c).alias(c) for c in both.columns if c not in keys]
+    write_batch_once(both.groupBy(*keys).agg(*sums), batch_path(path, batch_id))
+    return read_batch(spark, path, batch_id, schema)
+
+
+def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A running result as of the last batch (empty if none yet)."""
+    batches = read_partials(spark, path, schema)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def drain(*queries) -> None:
     """Wait until each available-now query has processed everything landed, then stop."""
     for query in queries:

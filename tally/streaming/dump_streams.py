@@ -2,9 +2,9 @@
 
 Each job is restartable: progress and the set of line ids already seen live in the
 checkpoint, so running a job again with the same ``out``/``checkpoint`` folders
-resumes where it stopped and never counts a line twice.  The ``start_*`` functions
-start the streams; the job functions drain everything landed so far and return the
-result tables.
+resumes where it stopped and never counts a line twice.  Each job drains everything
+landed so far and returns its result table.  All take ``files_per_batch`` and
+``redelivery_window`` (see ``_start``).
 """
 
 from __future__ import annotations
@@ -20,7 +20,12 @@ from tally.sources.tables import read_table
 from tally.sources.terms import term_list
 from tally.streaming import common
 
-PARTIAL_COUNTS = "term string, n bigint"
+ARTICLE_SCHEMA = (
+    "line_id bigint, dump_file string, line_no bigint, written_at timestamp, arrived_at timestamp, "
+    "title string, text string"
+)
+POSTING_SCHEMA = "term string, line_id bigint, title string"
+RANKING_SCHEMA = "term string, n_docs bigint"
 PARTIAL_WINDOW_COUNTS = "term string, window_start timestamp, n bigint"
 
 
@@ -36,103 +41,76 @@ class StreamFolders:
         return cls(*common.run_dirs(spark, out_dir, job))
 
 
-def _lines(spark: SparkSession, landing_dir: str, redelivery_window: str | None) -> DataFrame:
-    return common.once_per_line(common.landing_stream(spark, landing_dir, "dump_lines"), redelivery_window)
+def _start(spark: SparkSession, landing_dir: str, folders: StreamFolders, job: str, store,
+           files_per_batch: int = common.FILES_PER_BATCH, redelivery_window: str | None = None):
+    """Start a stream over newly landed lines that hands ``store`` each batch with its id.
+
+    ``files_per_batch`` bounds a batch.  ``redelivery_window`` tells how late a line can land
+    again (such as ``"3 days"``), which bounds the ids to remember.
+    """
+    landed = common.landing_stream(spark, landing_dir, "dump_lines", files_per_batch)
+    return common.batches_to(common.once_per_line(landed, redelivery_window), f"{folders.checkpoint}/{job}",
+                             common.stream_name(job, folders.out), store)
+
+
+def _quarantine(batch: DataFrame, batch_id: int, folders: StreamFolders) -> None:
+    common.write_batch_once(dump.quarantine_rows(batch), common.batch_path(f"{folders.out}/quarantine", batch_id))
 
 
-def start_article_load(spark: SparkSession, landing_dir: str, folders: StreamFolders,
-                       redelivery_window: str | None = None) -> list:
-    """Streams that append valid lines to ``articles`` and invalid ones to ``quarantine``."""
-    articles = dump.article_rows(
-        _lines(spark, landing_dir, redelivery_window), "dump_file", "line_no", "written_at", "arrived_at"
-    ).select(*dump.LINE_COLUMNS, "title", "text")
-    bad = dump.quarantine_rows(_lines(spark, landing_dir, redelivery_window))
-    return [
-        common.append_to(articles, f"{folders.out}/articles", f"{folders.checkpoint}/articles",
-                         common.stream_name("articles", folders.out)),
-        common.append_to(bad, f"{folders.out}/quarantine", f"{folders.checkpoint}/quarantine",
-                         common.stream_name("dump_quarantine", folders.out)),
-    ]
+def _terms(spark: SparkSession, landing_dir: str, terms_dir: str | None, set_name: str) -> DataFrame:
+    return term_list(read_table(spark, terms_dir or landing_dir, "term_sets"), set_name)
 
 
 def article_load_stream(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                        folders: StreamFolders | None = None) -> DataFrame:
+                        folders: StreamFolders | None = None, **options) -> DataFrame:
     """Ingest landed dump lines into the articles table, exactly once per line id."""
     folders = folders or StreamFolders.fresh(spark, out_dir, "article_stream")
-    common.drain(*start_article_load(spark, landing_dir, folders))
-    return spark.read.parquet(f"{folders.out}/articles")
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        articles = dump.article_rows(batch, "dump_file", "line_no", "written_at", "arrived_at")
+        common.write_batch_once(articles.select(*dump.LINE_COLUMNS, "title", "text"),
+                                common.batch_path(f"{folders.out}/articles", batch_id))
+        _quarantine(batch, batch_id, folders)
 
-def start_index(spark: SparkSession, landing_dir: str, folders: StreamFolders, set_name: str = "languages",
-                terms_dir: str | None = None) -> list:
-    """A stream appending ``(term, line_id, title)`` postings for every newly landed line."""
-    terms = term_list(read_table(spark, terms_dir or landing_dir, "term_sets"), set_name)
-    articles = dump.article_rows(_lines(spark, landing_dir, None))
-    postings = ops.mention_rows_stream(articles, terms, "title")
-    return [common.append_to(postings, f"{folders.out}/index", f"{folders.checkpoint}/index",
-                             common.stream_name("index", folders.out))]
+    common.drain(_start(spark, landing_dir, folders, "articles", store, **options))
+    return common.read_partials(spark, f"{folders.out}/articles", ARTICLE_SCHEMA).drop("batch_id")
 
 
 def inverted_index_stream(spark: SparkSession, landing_dir: str, set_name: str = "languages",
-                          out_dir: str | None = None, folders: StreamFolders | None = None) -> DataFrame:
+                          out_dir: str | None = None, folders: StreamFolders | None = None,
+                          terms_dir: str | None = None, **options) -> DataFrame:
     """Maintain the flat ``(term, line_id, title)`` index as dump lines land."""
     folders = folders or StreamFolders.fresh(spark, out_dir, "index_stream")
-    common.drain(*start_index(spark, landing_dir, folders, set_name))
-    return spark.read.parquet(f"{folders.out}/index")
-
-
-def start_ranking(spark: SparkSession, landing_dir: str, folders: StreamFolders, set_name: str = "languages",
-                  terms_dir: str | None = None) -> list:
-    """Streams that quarantine invalid lines and store per-batch mention counts per term."""
-    terms = term_list(read_table(spark, terms_dir or landing_dir, "term_sets"), set_name)
-    lines = _lines(spark, landing_dir, None)
-
-    def partial(batch: DataFrame) -> DataFrame:
-        pairs = ops.mention_rows_stream(dump.article_rows(batch), terms)
-        return pairs.groupBy("term").agg(F.count("*").alias("n"))
+    terms = _terms(spark, landing_dir, terms_dir, set_name)
 
-    bad = dump.quarantine_rows(_lines(spark, landing_dir, None))
-    return [
-        common.partials_to(lines, f"{folders.out}/partials", f"{folders.checkpoint}/partials",
-                           common.stream_name("ranking", folders.out), partial),
-        common.append_to(bad, f"{folders.out}/quarantine", f"{folders.checkpoint}/quarantine",
-                         common.stream_name("rank_quarantine", folders.out)),
-    ]
+    def store(batch: DataFrame, batch_id: int) -> None:
+        postings = ops.mention_rows_stream(dump.article_rows(batch), terms, "title")
+        common.write_batch_once(postings, common.batch_path(f"{folders.out}/index", batch_id))
 
-
-def current_ranking(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The ranking over every line landed so far: the per-batch counts summed per term."""
-    partials = common.read_partials(spark, f"{folders.out}/partials", PARTIAL_COUNTS).drop("batch_id")
-    ranking = partials.groupBy("term").agg(F.sum("n").cast("long").alias("n_docs"))
-    return ops.sort_by_count(ranking.where(F.col("n_docs") > 0))
+    common.drain(_start(spark, landing_dir, folders, "index", store, **options))
+    return common.read_partials(spark, f"{folders.out}/index", POSTING_SCHEMA).drop("batch_id")
 
 
 def term_report_stream(spark: SparkSession, landing_dir: str, set_name: str = "languages",
-                       out_dir: str | None = None, folders: StreamFolders | None = None) -> DataFrame:
-    """Keep the term ranking current as dump lines land; returns the ranking after draining."""
+                       out_dir: str | None = None, folders: StreamFolders | None = None,
+                       terms_dir: str | None = None, **options) -> DataFrame:
+    """Keep the table ``ranking`` current as dump lines land; returns the ranking after draining."""
     folders = folders or StreamFolders.fresh(spark, out_dir, "ranking_stream")
-    common.drain(*start_ranking(spark, landing_dir, folders, set_name))
-    return current_ranking(spark, folders)
-
+    terms = _terms(spark, landing_dir, terms_dir, set_name)
 
-def start_windowed(spark: SparkSession, landing_dir: str, folders: StreamFolders, set_name: str = "languages",
-                   terms_dir: str | None = None, window: str = "1 hour") -> list:
-    """A stream storing per-batch counts per term and hour of writing, late lines included."""
-    terms = term_list(read_table(spark, terms_dir or landing_dir, "term_sets"), set_name)
-    lines = _lines(spark, landing_dir, None)
-
-    def partial(batch: DataFrame) -> DataFrame:
-        pairs = ops.mention_rows_stream(dump.article_rows(batch, "written_at"), terms, "written_at")
-        return pairs.groupBy("term", F.window("written_at", window).getField("start").alias("window_start")).agg(
-            F.count("*").alias("n")
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        mentions = ops.mention_rows_stream(dump.article_rows(batch), terms)
+        counts = mentions.groupBy("term").agg(F.count("*").alias("n_docs"))
+        common.add_to_totals(counts, f"{folders.out}/ranking", batch_id, RANKING_SCHEMA, ["term"])
+        _quarantine(batch, batch_id, folders)
 
-    return [common.partials_to(lines, f"{folders.out}/partials", f"{folders.checkpoint}/partials",
-                               common.stream_name("windowed", folders.out), partial)]
+    common.drain(_start(spark, landing_dir, folders, "ranking", store, **options))
+    return ops.sort_by_count(common.read_latest(spark, f"{folders.out}/ranking", RANKING_SCHEMA))
 
 
 def term_counts_windowed(spark: SparkSession, landing_dir: str, set_name: str = "languages",
-                         out_dir: str | None = None, folders: StreamFolders | None = None) -> DataFrame:
+                         out_dir: str | None = None, folders: StreamFolders | None = None,
+                         terms_dir: str | None = None, window: str = "1 hour", **options) -> DataFrame:
     """Articles per term and hour of writing over the dump read as a stream.
 
     Windows are never closed by a watermark: a line that lands days late still
@@ -140,6 +118,14 @@ def term_counts_windowed(spark: SparkSession, landing_dir: str, set_name: str =
     that window.
     """
     folders = folders or StreamFolders.fresh(spark, out_dir, "windowed_stream")
-    common.drain(*start_windowed(spark, landing_dir, folders, set_name))
-    partials = common.read_partials(spark, f"{folders.out}/partials", PARTIAL_WINDOW_COUNTS).drop("batch_id")
+    terms = _terms(spark, landing_dir, terms_dir, set_name)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        pairs = ops.mention_rows_stream(dump.article_rows(batch, "written_at"), terms, "written_at")
+        start = F.window("written_at", window).getField("start").alias("window_start")
+        common.write_batch_once(pairs.groupBy("term", start).agg(F.count("*").alias("n")),
+                                common.batch_path(f"{folders.out}/partials", batch_id))
+
+    common.drain(_start(spark, landing_dir, folders, "windowed", store, **options))
+    partials = common.read_partials(spark, f"{folders.out}/partials", PARTIAL_WINDOW_COUNTS)
     return partials.groupBy("term", "window_start").agg(F.sum("n").cast("long").alias("n_docs"))

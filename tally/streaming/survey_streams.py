@@ -4,15 +4,14 @@ A data line can only be validated against its file's header, and a file's lines
 land in no fixed order: the header may come after some of its data lines, even in a
 later micro-batch.  Each micro-batch therefore:
 
-1. records the headers it brings (``headers/batch_id=N``);
-2. attaches to its lines every header known so far (a broadcast join on a table
-   with one row per file, size-checked), and parks the lines whose header has not
-   landed yet (``parked/batch_id=N``);
-3. releases the parked lines of files whose header arrives in this batch;
-4. validates and types the lines it can, and stores the typed rows, the quarantine
-   and the report's partial sums under its own batch id.
-
-Every output of batch ``N`` is written once (a replay finds it committed), and the
+1. adds the headers it brings to those known so far (``headers``);
+2. attaches them to its own lines and to the lines still waiting, and keeps those whose
+   header has not landed yet waiting for the next batch (``parked``);
+3. validates and types the rest: valid rows go to ``rows`` and, with one column per header
+   field, to ``respondents``, bad lines to ``quarantine``;
+4. adds the rows to the report's sums (``totals``) and renews the ``report``.
+
+Every output of a batch is written once (a replay finds it committed), and the
 line ids already seen live in the stream's checkpointed state, so stops and
 restarts neither lose nor double a line.  Nothing is keyed by file, so a file that
 holds a large share of all lines is spread over tasks like any other.
@@ -35,7 +34,7 @@ STORED_ROW_SCHEMA = (
     "file_name string, line_no bigint, respondent_id string, "
     "fields array<struct<name:string,value:double>>, header string"
 )
-ROW_SCHEMA = STORED_ROW_SCHEMA
+REPORT_SCHEMA = "working string, sex string, age string, primaryNeeds double, work double, other double"
 
 
 def _partial_schema() -> str:
@@ -88,76 +87,62 @@ def report_from_partials(partials: DataFrame) -> DataFrame:
 
 def _process(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
+
+    def before(table: str, schema: str) -> DataFrame:
+        return common.read_batch(spark, f"{out}/{table}", batch_id - 1, schema)
+
+    def write(df: DataFrame, table: str) -> None:
+        common.write_batch_once(df, common.batch_path(f"{out}/{table}", batch_id))
+
     lines = batch.select("line_id", "file_name", "line_no", "arrived_at", "value")
-    common.write_batch_once(
-        src.headers(lines).select("file_name", "header"),
-        f"{out}/headers/batch_id={batch_id}",
-    )
-    known = common.read_partials(spark, f"{out}/headers", HEADER_SCHEMA)
-    earlier = known.where(F.col("batch_id") < batch_id).select("file_name").distinct()
-    current = (
-        spark.read.schema("file_name string, header string").parquet(f"{out}/headers/batch_id={batch_id}")
-        .unionByName(known.where(F.col("batch_id") < batch_id).select("file_name", "header"))
-        .dropDuplicates(["file_name"])
-        .withColumn("names", src.split_fields(F.col("header")))
-    )
-    new_files = current.join(earlier, "file_name", "left_anti").select("file_name")
-    parked = common.read_partials(spark, f"{out}/parked", LINE_SCHEMA)
-    released = parked.where(F.col("batch_id") < batch_id).drop("batch_id").join(
-        F.broadcast(new_files), "file_name", "left_semi"
-    )
-    todo = lines.unionByName(released)
-    with_head = src.with_headers(todo, current, "left")
-    common.write_batch_once(
-        with_head.where(F.col("header").isNull()).select(*lines.columns),
-        f"{out}/parked/batch_id={batch_id}",
-    )
-    classified = src.classify(with_head.where(F.col("header").isNotNull())).cache()
+    landed = before("headers", HEADER_SCHEMA).unionByName(src.headers(lines).select("file_name", "header"))
+    write(landed.dropDuplicates(["file_name"]), "headers")
+    heads = common.read_batch(spark, f"{out}/headers", batch_id, HEADER_SCHEMA)
+    heads = heads.withColumn("names", src.split_fields(F.col("header")))
+    joined = src.with_headers(lines.unionByName(before("parked", LINE_SCHEMA)), heads)
+    write(joined.where(F.col("header").isNull()).select(*lines.columns), "parked")
+    classified = src.classify(joined.where(F.col("header").isNotNull())).persist()
     try:
-        common.write_batch_once(src.valid_rows(classified), f"{out}/rows/batch_id={batch_id}")
-        common.write_batch_once(src.quarantine(classified), f"{out}/quarantine/batch_id={batch_id}")
-        stored = spark.read.schema(STORED_ROW_SCHEMA).parquet(f"{out}/rows/batch_id={batch_id}")
-        common.write_batch_once(report_partials(stored), f"{out}/partials/batch_id={batch_id}")
+        write(src.valid_rows(classified), "rows")
+        write(src.quarantine(classified), "quarantine")
     finally:
         classified.unpersist()
-
-
-def start_respondent_stream(spark: SparkSession, landing_dir: str, folders: StreamFolders):
-    """Start the stream that validates, types and quarantines landed survey lines."""
-    lines = common.once_per_line(common.landing_stream(spark, landing_dir, "respondent_lines"))
-    return (
-        lines.writeStream.foreachBatch(lambda batch, batch_id: _process(batch, batch_id, folders.out))
-        .option("checkpointLocation", f"{folders.checkpoint}/respondents")
-        .queryName(common.stream_name("respondents", folders.out))
-        .trigger(availableNow=True)
-        .start()
+    rows = common.read_batch(spark, f"{out}/rows", batch_id, STORED_ROW_SCHEMA)
+    for layout, table in src.wide_tables(rows).items():
+        write(table, f"respondents/{layout}")
+    totals = common.add_to_totals(report_partials(rows), f"{out}/totals", batch_id, _partial_schema(), act.KEYS)
+    write(report_from_partials(totals), "report")
+
+
+def start_respondent_stream(spark: SparkSession, landing_dir: str, folders: StreamFolders,
+                            files_per_batch: int = common.FILES_PER_BATCH, redelivery_window: str | None = None):
+    """Start the stream that validates, types, quarantines and reports landed survey lines."""
+    landed = common.landing_stream(spark, landing_dir, "respondent_lines", files_per_batch)
+    return common.batches_to(
+        common.once_per_line(landed, redelivery_window), f"{folders.checkpoint}/respondents",
+        common.stream_name("respondents", folders.out),
+        lambda batch, batch_id: _process(batch, batch_id, folders.out),
     )
 
 
-def typed_rows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """All typed rows written so far, as ``(file_name, line_no, respondent_id, fields)``."""
-    rows = common.read_partials(spark, f"{folders.out}/rows", ROW_SCHEMA)
-    return rows.select("file_name", "line_no", "respondent_id", "fields")
-
-
 def respondent_load_stream(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                           folders: StreamFolders | None = None) -> DataFrame:
-    """Ingest landed survey lines into the typed table, quarantining bad ones, exactly once."""
-    folders = folders or StreamFolders.fresh(spark, out_dir, "respondent_stream")
-    common.drain(start_respondent_stream(spark, landing_dir, folders))
-    return typed_rows(spark, folders)
+                           folders: StreamFolders | None = None, **options) -> DataFrame:
+    """Ingest landed survey lines into the typed table, quarantining bad ones, exactly once.
 
-
-def publish_wide(spark: SparkSession, folders: StreamFolders, path: str) -> list[str]:
-    """Write the typed rows so far as wide tables (one double column per header field)."""
-    rows = common.read_partials(spark, f"{folders.out}/rows", ROW_SCHEMA).drop("batch_id")
-    return src.write_typed(rows, path)
+    ``options`` are those of :func:`start_respondent_stream`.
+    """
+    folders = folders or StreamFolders.fresh(spark, out_dir, "respondent_stream")
+    common.drain(start_respondent_stream(spark, landing_dir, folders, **options))
+    rows = common.read_partials(spark, f"{folders.out}/rows", STORED_ROW_SCHEMA)
+    return rows.select("file_name", "line_no", "respondent_id", "fields")
 
 
 def activity_report_stream(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                           folders: StreamFolders | None = None) -> DataFrame:
-    """Keep the time-use report current as survey files land; returns the report after draining."""
+                           folders: StreamFolders | None = None, **options) -> DataFrame:
+    """Keep the time-use report current as survey files land; returns the report after draining.
+
+    ``options`` are those of :func:`start_respondent_stream`.
+    """
     folders = folders or StreamFolders.fresh(spark, out_dir, "report_stream")
-    common.drain(start_respondent_stream(spark, landing_dir, folders))
-    partials = common.read_partials(spark, f"{folders.out}/partials", _partial_schema()).drop("batch_id")
-    return report_from_partials(partials)
+    common.drain(start_respondent_stream(spark, landing_dir, folders, **options))
+    return act.sort_by_keys(common.read_latest(spark, f"{folders.out}/report", REPORT_SCHEMA))

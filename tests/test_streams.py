@@ -9,6 +9,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tally.plans import articles_sql, survey_sql
 from tally.streaming import dump_streams, survey_streams
@@ -39,11 +40,11 @@ def _folders() -> StreamFolders:
     return StreamFolders(os.path.join(root, "out"), os.path.join(root, "checkpoint"))
 
 
-def _run_in_two_landings(name: str, job, **kwargs):
+def _run_in_two_landings(name: str, job, folders: StreamFolders | None = None, **kwargs):
     """Land 60% of the table, run, land the rest and a re-delivered piece, run again."""
     landing, table = _landing(name)
     cut = int(table.num_rows * 0.6)
-    folders = _folders()
+    folders = folders or _folders()
     _land(landing, table, name, 0, cut, 3, "a")
     job(landing_dir=landing, folders=folders, **kwargs).collect()
     _land(landing, table, name, cut, table.num_rows, 2, "b")
@@ -62,10 +63,17 @@ def test_index_stream_matches_batch(spark):
 
 
 def test_ranking_stream_matches_batch(spark):
+    folders = _folders()
     got = _run_in_two_landings(
-        "dump_lines", lambda **k: dump_streams.term_report_stream(spark, set_name="function_words", **k)
+        "dump_lines", lambda **k: dump_streams.term_report_stream(spark, set_name="function_words", **k), folders,
+        files_per_batch=2,
     )
-    assert_same(got, tables(SCALE), articles_sql.RANK_BY_SUM.replace("{terms}", "function_words"), ordered=True)
+    query = articles_sql.RANK_BY_SUM.replace("{terms}", "function_words")
+    assert_same(got, tables(SCALE), query, ordered=True)
+    written = spark.read.parquet(f"{folders.out}/ranking")
+    last = written.where(F.col("batch_id") == written.agg(F.max("batch_id")).first()[0])
+    assert last.first()["batch_id"] >= 2
+    assert_same(last.drop("batch_id"), tables(SCALE), query)
 
 
 def test_windowed_counts_match_batch(spark):
@@ -76,8 +84,17 @@ def test_windowed_counts_match_batch(spark):
 
 
 def test_respondent_stream_matches_batch(spark):
-    got = _run_in_two_landings("respondent_lines", lambda **k: survey_streams.respondent_load_stream(spark, **k))
-    assert_same(got, tables(SCALE), survey_sql.RESPONDENT_LOAD)
+    folders = _folders()
+    got = _run_in_two_landings(
+        "respondent_lines", lambda **k: survey_streams.respondent_load_stream(spark, **k), folders
+    )
+    loaded = {(r[0], r[1]): r for r in assert_same(got, tables(SCALE), survey_sql.RESPONDENT_LOAD)}
+    wide = spark.read.parquet(f"{folders.out}/respondents").drop("layout", "batch_id").collect()
+    assert len(wide) == len(loaded)
+    for row in wide:
+        _, _, respondent, fields = loaded[row["file_name"], row["line_no"]]
+        assert (respondent, len(fields)) == (row["respondent_id"], len(row) - 3)
+        assert all(row[name] == pytest.approx(value) for name, value in fields)
 
 
 def test_report_stream_matches_batch(spark):
