@@ -76,3 +76,9 @@ def test_copy_groups_never_shuffle_text(spark):
     text = plan(text_jobs.duplicate_articles(spark, tables("sf0.001")))
     for block in re.findall(r"\(\d+\) Exchange\n(?:.*\n)*?(?=\n\(\d+\))", text):
         assert "text" not in re.search(r"Input \[\d+\]: \[(.*)\]", block).group(1)
+
+
+def test_texts_are_not_sorted_before_the_shuffle_that_drops_copies(spark):
+    tree = plan(text_jobs.text_line_scan(spark, tables("sf0.001"))).split("\n\n")[0]
+    below = tree.split("Exchange", 1)[1]
+    assert "Sort" not in below and "Exchange" not in below
