@@ -79,24 +79,39 @@ def previous_factors(data: np.ndarray, positions: np.ndarray, length: int) -> np
     """Those of ``positions`` whose ``length`` bytes also start at a smaller one of them.
 
     There must be ``length`` bytes at each position, and positions must ascend.
-    The suffixes are ranked by their first 1, 2, 4, ... bytes until ``length`` is reached.
-    Equal ranks stand next to each other in suffix order, by position, so the nearest
-    smaller position is the one before.
+    Suffixes whose hash no other one shares are left out first.  The others are put into
+    suffix order by ``length`` bytes, equal ones by position, so that the nearest smaller
+    position is the one before.
     """
-    ranks, width = data.astype(np.int64), 1
-    while width < length:
-        step = min(width, length - width)
-        if len(ranks) <= step:
-            return positions[:0]
-        pairs = ranks[:-step] * (int(ranks.max()) + 1) + ranks[step:]
-        ranks, width = np.unique(pairs, return_inverse=True)[1], width + step
-    ranks = ranks[positions]
-    order = np.argsort(ranks, kind="stable")
-    return np.sort(positions[order[1:][ranks[order[1:]] == ranks[order[:-1]]]])
-
-
-def _as_marks(found: np.ndarray, unclear: bool) -> pa.RecordBatch:
-    columns = [found["doc"], found["start"].astype(np.int64), found["n"].astype(np.int64), np.full(len(found), unclear)]
+    hashes = RangeHashes(data).of(positions, positions + length)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.zeros(len(positions), bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    positions = positions[shared]
+    if not len(positions):
+        return positions
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[positions].view(f"S{length}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    return np.sort(positions[order[1:][suffixes[order[1:]] == suffixes[order[:-1]]]])
+
+
+def steps_of(seeds: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut runs of passages where their distance from the seed enters another step.
+
+    Returns the first passage of each piece, the number of passages, and the place from
+    which on all passages of that step share their bytes.  Steps are counted from the
+    seed, so equal passages fall into the same step.
+    """
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    steps = (seeds[at] - at) // STEP
+    new = np.concatenate([[True], (steps[1:] != steps[:-1]) | (seeds[at[1:]] != seeds[at[:-1]]) | (np.diff(at) != 1)])
+    first = np.flatnonzero(new)
+    return at[first], np.diff(np.concatenate([first, [len(at)]])), seeds[at[first]] - steps[first] * STEP
+
+
+def _as_marks(docs: np.ndarray, starts: np.ndarray, n: np.ndarray, unclear: bool) -> pa.RecordBatch:
+    columns = [docs, starts.astype(np.int64), n.astype(np.int64), np.full(len(docs), unclear)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "start", "n", "unclear"])
 
 
@@ -142,33 +157,28 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         first, more = split_copies(first)
         same = first["seed"][1:] == first["seed"][:-1]
         unclear = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(first) else np.zeros(0, bool)
-        return pa.Table.from_batches([_as_marks(later, False), _as_marks(more, False), _as_marks(first[unclear], True)])
+        found = (later, False), (more, False), (first[unclear], True)
+        return pa.Table.from_batches([_as_marks(f["doc"], f["start"], f["n"], is_unclear) for f, is_unclear in found])
 
     gathered = docs.mapInArrow(gather, "part int, first binary, later binary")
     marks = write_table(gathered.groupBy("part").applyInArrow(compare, MARKS), f"{folder}/marks")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = []
+            keys, ids, starts, pieces = [], [], [], []
             for doc, text, places in zip(*(batch[c].to_pylist() for c in ("id", "text", "places")), strict=True):
                 data = _bytes_of(text)
                 hashes = RangeHashes(np.frombuffer(data, np.uint8))
-                seeds = seed_positions(hashes, len(data), length)
-                for place in places:
-                    start, end = place["start"], place["start"] + place["n"]
-                    seed = int(seeds[start])
-                    # Steps are counted from the seed, so equal passages fall into the same step.
-                    while start < end:
-                        step = (seed - start) // STEP
-                        stop = min(end, seed - step * STEP + 1)
-                        inner = np.array([seed - step * STEP]), np.array([seed - step * STEP - STEP + 1 + length])
-                        rows.append((inner, doc, start, data[start:stop - 1 + length], hashes))
-                        start = stop
-            if rows:
-                keys = [int(h.of(a, np.minimum(b, len(h.sums) - 1))[0] >> np.uint64(64 - bits)) for (a, b), *_, h in rows]
+                runs = np.array([(place["start"], place["n"]) for place in places])
+                first, n, inner = steps_of(seed_positions(hashes, len(data), length), runs[:, 0], runs[:, 1])
+                keys.append(hashes.of(inner, inner - STEP + 1 + length) >> np.uint64(64 - bits))
+                ids.append(np.full(len(first), doc))
+                starts.append(first)
+                pieces += [data[a:b] for a, b in zip(first.tolist(), (first + n - 1 + length).tolist(), strict=True)]
+            if pieces:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys, pa.int32()), pa.array([r[1] for r in rows], pa.int64()),
-                    pa.array([r[2] for r in rows], pa.int64()), pa.array([r[3] for r in rows], pa.binary()),
+                    pa.array(np.concatenate(keys).astype(np.int32)), pa.array(np.concatenate(ids)),
+                    pa.array(np.concatenate(starts)), pa.array(pieces, pa.binary()),
                 ], names=["part", "doc", "start", "bytes"])
 
     def order_suffixes(table: pa.Table) -> pa.Table:
@@ -181,10 +191,10 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         whole = np.flatnonzero(np.arange(len(data)) + length <= ends[row])
         at = previous_factors(data, whole, length)
         row = row[at]
-        starts = table["start"].to_numpy()[row] + at - (ends - sizes)[row]
-        return pa.table({
-            "doc": table["doc"].to_numpy()[row], "start": starts, "n": np.ones(len(at), np.int64), "unclear": np.zeros(len(at), bool),
-        })
+        docs, starts = table["doc"].to_numpy()[row], table["start"].to_numpy()[row] + at - (ends - sizes)[row]
+        first = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (np.diff(starts) != 1)])[:len(at)])
+        n = np.diff(np.concatenate([first, [len(at)]]))
+        return pa.Table.from_batches([_as_marks(docs[first], starts[first], n, False)])
 
     unclear = marks.where("unclear").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("places"))
     cut = docs.join(unclear, docs["id"] == unclear["doc"]).select("id", "text", "places")
