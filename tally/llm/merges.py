@@ -20,7 +20,7 @@ encoding and the number of tokens of every prefix.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import regex
 
@@ -182,7 +182,7 @@ class MergeFile:
         spec = json.loads(content)
         model = spec["model"]
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.automaton = MergeAutomaton(pairs, model["vocab"], model.get("end_of_word_suffix") or "")
+        self.compiled_from = pairs, model["vocab"], model.get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.special_at = regex.compile(
             "(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")"
@@ -194,6 +194,11 @@ class MergeFile:
         normalizer = spec.get("normalizer") or {}
         self.normalizers = [s["type"] for s in normalizer.get("normalizers", [normalizer]) if s.get("type")]
 
+    @cached_property
+    def automaton(self) -> MergeAutomaton:
+        """The merges, compiled when first asked for."""
+        return MergeAutomaton(*self.compiled_from)
+
     def parts(self, text: str) -> list[str]:
         """The text cut at special tokens, which are parts of their own."""
         if self.special_at is None or "<" not in text:
@@ -201,8 +206,11 @@ class MergeFile:
         return [part for part in self.special_at.split(text) if part]
 
     def as_symbols(self, word: str) -> str:
-        if word.isascii() and word.isalpha():
-            return word
+        if word.isascii():
+            if word.isalpha():
+                return word
+            if word[:1] == " " and word[1:].isalpha():
+                return self.symbols[0x20] + word[1:]
         return "".join([self.symbols[b] for b in word.encode("utf-8", "surrogatepass")])
 
 

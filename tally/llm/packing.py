@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
 import numpy as np
@@ -12,7 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.token_counts import token_counts
+from tally.llm.rows import per_document, read_shared
+from tally.llm.token_files import encoder
 
 #: Permitted sequence lengths and the cost of computing one sequence of each: in
 #: proportion to its length, plus the share of attention that grows with its square.
@@ -103,4 +104,10 @@ def pack(sized: DataFrame, costs: Mapping[int, float] = COSTS, group: int = GROU
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, costs: Mapping[int, float] = COSTS) -> DataFrame:
     """Count the tokens of every document and pack the documents into training sequences."""
-    return pack(token_counts(docs, tokenizer_path), costs)
+    content = read_shared(docs.sparkSession, tokenizer_path)
+
+    def make() -> Callable[[str], tuple]:
+        tokens = encoder(content.value)
+        return lambda text: (tokens.count(text),)
+
+    return pack(per_document(docs, "doc_id", "text", "n_tokens bigint", make), costs)

@@ -41,23 +41,30 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split = merge_file(content).words.findall
-        self.words = Memo(self._encode)
+        self.model = self.tokenizer.model
+        self.file = merge_file(content)
+        self.words = Memo(self._encode_word)
         self.pieces = PieceMemo(self._encode_piece)
 
-    def _encode(self, text: str) -> bytes:
-        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _encode_word(self, word: str) -> bytes:
+        # The library's model alone: there is nothing left to normalize or split in a word.
+        return array(self.kind, [token.id for token in self.model.tokenize(self.file.as_symbols(word))]).tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
-        if any(token in piece for token in self.special):
-            return self._encode(piece)
-        return b"".join(map(self.words.__getitem__, self.split(piece)))
+        if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+            return self._encode_word(piece)
+        if self.file.parts(piece) != [piece] or piece in self.file.special:
+            return array(self.kind, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.words.__getitem__, self.file.words.findall(piece)))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned integers of two bytes, or four for a large vocabulary."""
         return b"".join(self.pieces.values(text))
 
+    def count(self, text: str) -> int:
+        """The number of ids of a text."""
+        return len(self.encode(text)) // array(self.kind).itemsize
+
 
 @lru_cache(maxsize=2)
 def encoder(content: str) -> Encoder:
