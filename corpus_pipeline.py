@@ -31,9 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = near_copies(docs).where("not kept").select(F.col("doc_id").alias("copy id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy id"], "left_anti")
+    """Keep the first document of each group of near copies, and that one once."""
+    found = near_copies(docs)
+    copies = found.where("not kept").select(F.col("doc_id").alias("copy id"))
+    repeated = found.where("kept").groupBy(F.col("doc_id").alias("copy id")).count().where("count > 1").select("copy id")
+    # Only rows whose id occurs more than once are compared, so the other texts are not shuffled.
+    once = docs.join(copies.union(repeated), docs["doc_id"] == F.col("copy id"), "left_anti")
+    several = docs.join(repeated, docs["doc_id"] == repeated["copy id"], "left_semi")
+    return once.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -114,8 +114,8 @@ def near_copies(
 
     One row per row with an id: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id
     reachable by links, itself included) and ``kept`` (whether that is the row itself).
-    Null texts and texts without words have no shingles and link with nothing.  Ids must
-    be unique.
+    Null texts and texts without words have no shingles and link with nothing.  A row that
+    occurs twice is returned twice; rows with the same id must have the same text.
 
     Documents with equal sets are one node.  The others meet where they share a band; who
     is connected by bands forms a group.  Groups are compared exactly, large ones block by

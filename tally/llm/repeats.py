@@ -68,8 +68,13 @@ def regions(doc: int, text: bytes, length: int = LENGTH) -> np.ndarray:
 
 
 def split_copies(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first region of each content, ordered by seed, and the later ones."""
+    """The first region of each content, ordered by seed, and the later ones.
+
+    Rows that occur twice have each region twice.  That is one place, not a copy of itself.
+    """
     ordered = found[np.lexsort((found["start"], found["doc"], found["bytes"], found["seed"]))]
+    again = np.concatenate([[False], ordered[1:] == ordered[:-1]])[:len(ordered)]
+    ordered = ordered[~again]
     same = (ordered["seed"][1:] == ordered["seed"][:-1]) & (ordered["bytes"][1:] == ordered["bytes"][:-1])
     later = np.concatenate([[False], same])[:len(ordered)]
     return ordered[~later], ordered[later]
@@ -183,6 +188,9 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def order_suffixes(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
+        docs, starts = table["doc"].to_numpy(), table["start"].to_numpy()
+        # Rows that occur twice bring each piece twice.
+        table = table.filter(pa.array(np.concatenate([[True], (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1])])))
         texts = table["bytes"].to_pylist()
         sizes = np.array([len(text) for text in texts])
         ends = np.cumsum(sizes)
@@ -219,7 +227,8 @@ def repeat_report(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
 
     One row per row with an id: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes) and ``kept_sha256`` of the remaining bytes.  Null and short texts lose
-    nothing.  Ids must be unique.
+    nothing.  A row that occurs twice is no copy of itself; rows with the same id must have
+    the same text.
     """
     rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text")).where("id is not null")
     marked = mark_repeats(rows, length)
@@ -257,7 +266,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
 
     A character of several bytes goes only if all its bytes are repeated, so texts stay
     valid.  Texts that are repeated in full become empty.  Rows with a null id stay as they
-    are.  Ids must be unique.
+    are.  A row that occurs twice is no copy of itself; rows with the same id must have the
+    same text.
     """
     rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text")).where("id is not null")
     marked = mark_repeats(rows, length).toDF("marked id", "repeat marks")

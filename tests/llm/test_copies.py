@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from tally.llm.components import components
 from tally.llm.near_copies import near_copies
 from tally.llm.repeats import repeat_report, without_repeats
@@ -86,6 +87,22 @@ def test_repeated_passages(spark):
         assert size - removed <= len((row.text or "").encode()) <= size - removed + 2 * spans
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """Every row twice: nothing more is removed than from the rows once."""
+    once = table(spark, corpus())
+    want = [tuple(r) for r in repeat_report(once).orderBy("doc_id").collect()]
+    got = [tuple(r) for r in repeat_report(once.union(once)).orderBy("doc_id").collect()]
+    assert got == [row for row in want for _ in range(2)]
+
+
+def test_repeated_rows_are_near_copies(spark):
+    once = table(spark, corpus())
+    want = sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, once, "").collect())
+    twice = corpus_pipeline.drop_near_copies(spark, once.union(once), "")
+    assert twice.columns == once.columns
+    assert sorted(r.doc_id for r in twice.collect()) == want
+
+
 def test_vector_copies_and_top_matches(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((300, 16))
