@@ -28,7 +28,7 @@ from tally.llm.rows import per_document, small_batches
 SAMPLE_ROWS = 5_000
 #: Lengths of the word beginnings that can become terms.
 STEMS = (5, 6)
-#: Terms of at least this length are also found with one letter added, missing, swapped for another.
+#: Terms of at least this length are also found with one letter added, missing or replaced, or two neighbours swapped.
 FUZZY_LENGTH = 5
 #: Words on each side that tell how a term is used.
 WINDOW = 4
@@ -52,7 +52,8 @@ class Lexicon:
 class TermAutomaton:
     """The tree of terms crossed with a Levenshtein automaton for each term.
 
-    A state is a set of places in the tree with the edits still allowed there.  States
+    A state is a set of places in the tree with the edits still allowed there, and the
+    letter that must follow if two neighbours were swapped on the way there.  States
     and their transitions are built when first needed and kept, so most words are
     rejected after two or three table lookups.
     """
@@ -71,7 +72,7 @@ class TermAutomaton:
                 self.near_ends.add(self._add(1, word))
         for stem in lexicon.stems:
             self.stem_ends.add(self._add(0, stem))
-        self.start = self._close({(0, 0), (1, 1)})
+        self.start = self._close({(0, 0, ""), (1, 1, "")})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
 
     def _add(self, node: int, term: str) -> int:
@@ -82,23 +83,30 @@ class TermAutomaton:
             node = self.children[node][char]
         return node
 
-    def _close(self, places: Iterable[tuple[int, int]]) -> frozenset:
+    def _close(self, places: Iterable[tuple[int, int, str]]) -> frozenset:
         """Add the places reached by leaving out a letter of the term."""
         closed = set(places)
-        for node, edits in list(closed):
-            if edits:
-                closed |= {(child, edits - 1) for child in self.children[node].values()}
+        for node, edits, awaited in list(closed):
+            if edits and not awaited:
+                closed |= {(child, edits - 1, "") for child in self.children[node].values()}
         return frozenset(closed)
 
     def _step(self, state: frozenset, char: str) -> frozenset:
         places = set()
-        for node, edits in state:
+        for node, edits, awaited in state:
+            if awaited:
+                if char == awaited:
+                    places.add((node, edits, ""))
+                continue
             children = self.children[node]
             if char in children:
-                places.add((children[char], edits))
+                places.add((children[char], edits, ""))
             if edits:
-                places.add((node, edits - 1))
-                places |= {(child, edits - 1) for child in children.values()}
+                places.add((node, edits - 1, ""))
+                for skipped, child in children.items():
+                    places.add((child, edits - 1, ""))
+                    if char in self.children[child]:
+                        places.add((self.children[child][char], edits - 1, skipped))
         return self._close(places)
 
     def match(self, word: str) -> int:
@@ -110,23 +118,30 @@ class TermAutomaton:
                 known = self.steps[state, char] = self._step(state, char)
             if not known:
                 return 0
-            if not self.stem_ends.isdisjoint(node for node, _ in known):
+            if not self.stem_ends.isdisjoint(node for node, *_ in known):
                 return self.EXACT
             state = known
-        reached = {node for node, _ in state}
+        reached = {node for node, _, awaited in state if not awaited}
         if not self.ends.isdisjoint(reached):
             return self.EXACT
         return 0 if self.near_ends.isdisjoint(reached) else self.MISSPELLED
 
 
-def term_features(automaton: TermAutomaton) -> Callable[[str], list[float]]:
+def term_features(automaton: TermAutomaton, misspell: bool = False) -> Callable[[str], list[float]]:
     """A function that counts how a text uses the terms of a lexicon.
 
     It returns, each as ``log(1 + n)``: terms used as abuse, misspelled terms used as
     abuse, terms quoted or reported, abusive terms close to another one, abusive terms
-    for every hundred words, and whether there is any.
+    for every hundred words, and whether there is any.  With ``misspell`` it counts as if
+    all long terms in the text were misspelled.
     """
-    matches = Memo(lambda word: automaton.match(word.lower().strip(MARKS)))
+
+    def kind_of(word: str) -> int:
+        bare = word.lower().strip(MARKS)
+        kind = automaton.match(bare)
+        return TermAutomaton.MISSPELLED if misspell and kind and len(bare) >= FUZZY_LENGTH else kind
+
+    matches = Memo(kind_of)
 
     def is_quoted(words: list[str], at: int) -> bool:
         if any(mark in words[at] for mark in QUOTES):
@@ -223,11 +238,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
             return ToxicityModel(lexicon, (0.0,) * FEATURES, math.log(share / (1 - share)))
 
         def make() -> Callable[[str], tuple]:
-            count = term_features(TermAutomaton(lexicon))
-            return lambda text: (count(text),)
-
-        counted = per_document(sample, "label", "text", "counts array<double>", make)
-        vectors = counted.select("label", array_to_vector("counts").alias("features"))
+            automaton = TermAutomaton(lexicon)
+            as_written, misspelled = term_features(automaton), term_features(automaton, misspell=True)
+            return lambda text: (as_written(text), misspelled(text))
+
+        # Misspelled terms are too rare in most samples to learn their weight from them as they are.
+        counted = per_document(sample, "label", "text", "written array<double>, misspelled array<double>", make)
+        vectors = counted.select("label", F.explode(F.array("written", "misspelled")).alias("counts")).select(
+            "label", array_to_vector("counts").alias("features")
+        )
         fitted = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=50, standardization=False).fit(vectors)
         return ToxicityModel(lexicon, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
     finally:

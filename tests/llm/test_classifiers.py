@@ -28,10 +28,17 @@ def test_terms_are_found_within_one_edit():
     automaton = TermAutomaton(Lexicon(("villain", "cad"), ("knav",)))
     kinds = {word: automaton.match(word) for word in ("villain", "vilain", "villian", "villains", "cad", "cat", "knavery", "kna", "")}
     assert kinds == {
-        "villain": 2, "vilain": 1, "villian": 0, "villains": 1, "cad": 2, "cat": 0, "knavery": 2, "kna": 0, "": 0,
+        "villain": 2, "vilain": 1, "villian": 1, "villains": 1, "cad": 2, "cat": 0, "knavery": 2, "kna": 0, "": 0,
     }
 
 
+def test_documents_with_only_misspelled_terms_are_toxic(spark):
+    """The texts are made up for the test."""
+    scorer = queries.learn_toxicity(spark, spark.read.parquet(f"{tables('sf0.01')}/documents.parquet"), tables("sf0.01")).scorer()
+    assert scorer("what a stuipd idea from such an idoit and mroon") >= queries.THRESHOLD
+    assert scorer("what a splendid idea from such a kind and gentle person") < queries.THRESHOLD
+
+
 def test_quoted_terms_count_apart():
     count = term_features(TermAutomaton(Lexicon(("villain",), ())))
     abuse, quoted = count("you are a villain indeed"), count("the word “villain” is old")
