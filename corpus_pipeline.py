@@ -21,13 +21,13 @@ from tally.sources.tables import new_run_dir, read_table, write_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier does not take for good ones."""
-    scored = with_quality(docs, learn_quality(spark, docs, tables_dir))
+    scored = with_quality(docs, learn_quality(spark, tables_dir))
     return scored.where(F.col("score") >= THRESHOLD).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    return without_toxic(docs, learn_toxicity(spark, docs, tables_dir), THRESHOLD)
+    return without_toxic(docs, learn_toxicity(spark, tables_dir), THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -54,15 +54,16 @@ def _marked(scored: DataFrame, folds: tuple[int, int]) -> DataFrame:
     return scored.select("doc_id", in_fold(F.col("doc_id"), *folds).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def learn_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> PipelineModel:
+def learn_quality(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """Learn from all labelled documents of the folder, whichever ones are scored later."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(docs, labels.where(~in_fold(F.col("doc_id"), *QUALITY_FOLDS)))
+    return fit_quality(read_table(spark, tables_dir, "documents"), labels.where(~in_fold(F.col("doc_id"), *QUALITY_FOLDS)))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the quality of all documents by what the labelled ones teach."""
     docs = read_table(spark, tables_dir, "documents")
-    return _marked(score_quality(docs, learn_quality(spark, docs, tables_dir)), QUALITY_FOLDS)
+    return _marked(score_quality(docs, learn_quality(spark, tables_dir)), QUALITY_FOLDS)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,15 +86,16 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies(read_table(spark, tables_dir, "documents"), words=3, percent=85)
 
 
-def learn_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
+def learn_toxicity(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """Learn from all labelled documents of the folder, whichever ones are scored later."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return fit_toxicity(docs, labels.where(~in_fold(F.col("doc_id"), *TOXICITY_FOLDS)))
+    return fit_toxicity(read_table(spark, tables_dir, "documents"), labels.where(~in_fold(F.col("doc_id"), *TOXICITY_FOLDS)))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the toxicity of all documents by what the labelled ones teach."""
     docs = read_table(spark, tables_dir, "documents")
-    return _marked(score_toxicity(docs, learn_toxicity(spark, docs, tables_dir)), TOXICITY_FOLDS)
+    return _marked(score_toxicity(docs, learn_toxicity(spark, tables_dir)), TOXICITY_FOLDS)
 
 
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from tally.llm import queries
+from tally.llm.labelled import in_fold
 from tally.llm.toxicity import Lexicon, TermAutomaton, ToxicityModel, score_toxicity, term_features
 from tests.conftest import tables
 
@@ -34,7 +35,7 @@ def test_terms_are_found_within_one_edit():
 
 def test_documents_with_only_misspelled_terms_are_toxic(spark):
     """The texts are made up for the test."""
-    scorer = queries.learn_toxicity(spark, spark.read.parquet(f"{tables('sf0.01')}/documents.parquet"), tables("sf0.01")).scorer()
+    scorer = queries.learn_toxicity(spark, tables("sf0.01")).scorer()
     assert scorer("what a stuipd idea from such an idoit and mroon") >= queries.THRESHOLD
     assert scorer("what a splendid idea from such a kind and gentle person") < queries.THRESHOLD
 
@@ -52,6 +53,15 @@ def test_odd_texts_are_scored(spark):
     assert scores[1] == scores[2] < 0.1 and scores[3] > 0.9
 
 
+def test_toxic_documents_are_dropped_whatever_the_stage_gets(spark):
+    """None of the documents given is one that the classifier learns from."""
+    folder = tables("sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1")
+    toxic = labels.where(in_fold(labels["doc_id"], *queries.TOXICITY_FOLDS)).select("doc_id")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").join(toxic, "doc_id", "left_semi")
+    assert corpus_pipeline.drop_toxic(spark, docs, folder).count() <= 0.2 * docs.count()
+
+
 def test_pipeline_keeps_columns_and_drops_rejected_documents(spark):
     folder = tables("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
