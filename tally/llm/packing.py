@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
@@ -23,33 +23,61 @@ GROUP = 100_000
 
 
 def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cheapest of the packings whose bins open with at least each permitted length.
+
+    Which length pays depends on all pieces together: the pieces that a bin could hold may
+    go to others.
+    """
+    packings = (_best_fit(sizes, costs, least) for least in sorted(costs))
+    return min(packings, key=lambda packing: sum(costs[length] for length in packing[2].tolist()))
+
+
+def _best_fit(sizes: np.ndarray, costs: Mapping[int, float], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack pieces by decreasing size; returns each piece's bin, its offset and the bins' lengths.
 
     A piece goes to the open bin that it leaves with the least room.  If it fits none, a
-    bin opens whose permitted length costs least for each token it can hold, among those
-    that take the piece.  At the end every bin shrinks to the cheapest length that holds
-    its contents.  Pieces must not exceed the largest length.
+    bin opens.  Its length, ``least`` or more, is the one that costs least for each token
+    when filled with the largest pieces that fit, from this one on.  At the end every bin
+    shrinks to the cheapest length that holds its contents.  Pieces must not exceed the
+    largest length.
     """
     lengths = sorted(costs)
-    opening = {}
-    for i, shortest in enumerate(lengths):
-        opening[shortest] = min(lengths[i:], key=lambda length: (costs[length] / length, -length))
+    final = {shortest: min(lengths[i:], key=lambda n: (costs[n], n)) for i, shortest in enumerate(lengths)}
+    order = np.argsort(-sizes, kind="stable")
+    negated = (-sizes[order]).tolist()
+
+    def filled(length: int, at: int) -> int:
+        """The tokens that a bin holds when filled from the pieces from ``at`` on."""
+        free = length
+        while free and (at := bisect_left(negated, -free, at)) < len(negated) and negated[at]:
+            size = -negated[at]
+            end = bisect_right(negated, -size, at)
+            free -= min(end - at, free // size) * size
+            at = end
+        return length - free
+
+    def opened(at: int) -> int:
+        def cost(length: int) -> tuple[float, int]:
+            tokens = filled(length, at)
+            return costs[final[lengths[bisect_left(lengths, tokens)]]] / max(tokens, 1), -length
+
+        return min(lengths[bisect_left(lengths, max(least, -negated[at])):], key=cost)
+
     room: list[tuple[int, int]] = []
     used: list[int] = []
     bins, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
-    for piece in np.argsort(-sizes, kind="stable").tolist():
+    for rank, piece in enumerate(order.tolist()):
         size = int(sizes[piece])
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, number = room.pop(at)
         else:
-            free, number = opening[lengths[bisect_left(lengths, size)]], len(used)
+            free, number = opened(rank), len(used)
             used.append(0)
         bins[piece], offsets[piece] = number, used[number]
         used[number] += size
         if free > size:
             insort(room, (free - size, number))
-    final = {shortest: min(lengths[i:], key=lambda n: (costs[n], n)) for i, shortest in enumerate(lengths)}
     return bins, offsets, np.array([final[lengths[bisect_left(lengths, n)]] for n in used], np.int64)
 
 

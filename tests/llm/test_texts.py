@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tally.llm.merges import merge_file
-from tally.llm.packing import best_fit, pack
+from tally.llm.packing import COSTS, best_fit, pack
 from tally.llm.token_counts import prefix_counts, token_counts, truncated
 from tally.llm.token_files import TokenFile, read_documents, write_token_files
 from tally.llm.word_codec import WordCodec, round_trip
@@ -108,6 +108,11 @@ def test_packing_keeps_every_token_once(spark):
     assert packed.n_tokens.sum() / packed.drop_duplicates("sequence_id").sequence_length.sum() > 0.95
 
 
+def test_packing_opens_longer_sequences_where_they_fill_better():
+    _, _, lengths = best_fit(np.full(20_000, 300), COSTS)
+    assert sum(COSTS[n] for n in lengths.tolist()) / (20_000 * 300) < 1.2
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_encoding_of_words_agrees_with_the_walk_over_prefixes(path):
     automaton = merge_file(content(path)).automaton
