@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.example_packing import pack_examples
 from tally.llm.labelled import in_fold
 from tally.llm.near_copies import near_copies
 from tally.llm.packing import pack_documents
@@ -76,6 +77,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
+def packed_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into full sequences of 2,048 tokens and return a checksum of each piece's ids."""
+    pieces = pack_examples(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages of 100 bytes that occur earlier and return what is left of each document."""
     return repeat_report(read_table(spark, tables_dir, "documents"), 100)
