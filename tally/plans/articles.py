@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import audit
+from tally.operators import audit, search, spellings
 from tally.operators import mentions as ops
 from tally.operators import tokens as tok
 from tally.operators import topics
@@ -183,6 +183,33 @@ def term_report_changes(spark: SparkSession, tables_dir: str, set_name: str = "l
     return ops.ranking_changes(articles, _terms(spark, tables_dir, set_name), first, last)
 
 
+def phrase_search(spark: SparkSession, tables_dir: str, phrase: str = "in the", out_dir: str | None = None) -> DataFrame:
+    """Index the articles and find those that hold ``phrase`` word for word.
+
+    ``search.find_phrase`` answers more phrases from the same index.
+    """
+    index = search.write_index(_token_articles(spark, tables_dir), new_run_dir(spark, out_dir, "phrase_search"))
+    return search.find_phrase(index, phrase)
+
+
+def ranked_search(spark: SparkSession, tables_dir: str, set_name: str = "languages", k: int = 10,
+                  out_dir: str | None = None) -> DataFrame:
+    """Index the articles and return the ``k`` most relevant to the words of a term list.
+
+    How many blocks of the index that took is stored beside it, as ``read``.
+    """
+    run = new_run_dir(spark, out_dir, "ranked_search")
+    index = search.write_index(_token_articles(spark, tables_dir), run)
+    found, read = search.best_articles(index, _terms(spark, tables_dir, set_name), k)
+    write_table(read, f"{run}/read")
+    return found
+
+
+def misspelled_mentions(spark: SparkSession, tables_dir: str, set_name: str = "languages") -> DataFrame:
+    """Spellings one typing error away from a term, and the articles that each would add to it."""
+    return spellings.misspelled_mentions(_token_articles(spark, tables_dir), _terms(spark, tables_dir, set_name))
+
+
 def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The most characteristic tokens of each article."""
     return topics.article_keywords(_token_articles(spark, tables_dir), k)

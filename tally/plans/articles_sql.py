@@ -183,3 +183,39 @@ ranked AS (SELECT *, CASE WHEN n_docs_first > 0 THEN row_number() OVER (ORDER BY
 SELECT term, n_docs_first, n_docs_last, f::INTEGER AS rank_first, l::INTEGER AS rank_last,
        (f - l)::INTEGER AS rank_change FROM ranked
 """
+
+PHRASE_IN_THE = _ARTICLES + """,
+split AS (SELECT line_id, title, string_split(text, ' ') AS words FROM articles),
+found AS (SELECT line_id, title,
+                 list_filter(range(1, len(words)), lambda i: words[i] = 'in' AND words[i + 1] = 'the') AS positions FROM split)
+SELECT line_id, title, positions::INT[] AS positions FROM found WHERE len(positions) > 0
+"""
+
+RANKED_SEARCH = _ARTICLES + """,
+split AS (SELECT line_id, title, list_filter(string_split(text, ' '), lambda w: w <> '') AS words FROM articles),
+size AS (SELECT count(*) AS n_all, avg(len(words)) AS mean FROM split),
+hits AS (SELECT s.line_id, s.title, len(s.words) AS l, t.term, len(list_filter(s.words, lambda w: w = t.term)) AS f
+         FROM split s JOIN (SELECT DISTINCT term FROM term_sets WHERE set_name = '{terms}' AND term IS NOT NULL) t
+           ON list_contains(s.words, t.term)),
+rare AS (SELECT term, count(*) AS n FROM hits GROUP BY term),
+scores AS (SELECT line_id, title,
+                  round(sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean)), 6) AS score
+           FROM hits JOIN rare USING (term), size GROUP BY line_id, title)
+SELECT (row_number() OVER (ORDER BY score DESC, line_id))::INT AS rank, line_id, title, score
+FROM scores ORDER BY rank LIMIT 10
+"""
+
+MISSPELLED_MENTIONS = _ARTICLES + """,
+listed AS (SELECT DISTINCT term FROM term_sets WHERE set_name = '{terms}' AND term IS NOT NULL),
+split AS (SELECT line_id, list_distinct(string_split(text, ' ')) AS words FROM articles),
+tokens AS (SELECT line_id, words, unnest(words) AS token FROM split),
+near AS (SELECT t.term, w.token FROM (SELECT DISTINCT token FROM tokens WHERE token <> '') w, listed t
+         WHERE abs(length(w.token) - length(t.term)) <= 1 AND w.token NOT IN (SELECT term FROM listed)
+           AND len(list_filter(range(0, greatest(length(w.token), length(t.term)) + 1), lambda i:
+             (length(w.token) = length(t.term) AND w.token <> t.term
+               AND w.token[:i] = t.term[:i] AND w.token[i + 2:] = t.term[i + 2:])
+             OR (length(w.token) = length(t.term) + 1 AND w.token[:i] = t.term[:i] AND w.token[i + 2:] = t.term[i + 1:])
+             OR (length(w.token) + 1 = length(t.term) AND w.token[:i] = t.term[:i] AND w.token[i + 1:] = t.term[i + 2:]))) > 0)
+SELECT n.term, n.token, count(*) AS n_docs, count_if(NOT list_contains(t.words, n.term))::BIGINT AS n_missed
+FROM near n JOIN tokens t ON t.token = n.token GROUP BY n.term, n.token
+"""

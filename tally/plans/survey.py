@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import activity as act
-from tally.operators import models
+from tally.operators import estimation, models, patterns
 from tally.sources import survey as src
 from tally.sources.tables import new_run_dir, read_table, write_table
 
@@ -67,6 +67,14 @@ def respondent_latest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_table(src.latest_rows(_lines(spark, tables_dir)), new_run_dir(spark, out_dir, "respondent_latest"))
 
 
+def respondent_as_of(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish and return each respondent's landed rows with the period in which each was current.
+
+    ``sources.survey.rows_as_of`` picks the rows that a report of any past moment was made from.
+    """
+    return write_table(src.row_history(_lines(spark, tables_dir)), new_run_dir(spark, out_dir, "respondent_history"))
+
+
 def survey_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.file_audit(src.classify_lines(_lines(spark, tables_dir)))
 
@@ -180,6 +188,21 @@ def weighted_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.weighted_means(_respondents(spark, tables_dir))
 
 
+def grouped_means_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted time-use report with the standard error of each mean."""
+    return estimation.mean_errors(_respondents(spark, tables_dir))
+
+
+def calibrated_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey weights in which all days of the week count equally for each sex and age."""
+    return estimation.calibrated_weights(_respondents(spark, tables_dir))
+
+
+def activity_patterns(spark: SparkSession, tables_dir: str, support: float = 0.1) -> DataFrame:
+    """Sets of activities that at least a tenth of all diary days hold together."""
+    return patterns.activity_patterns(_respondents(spark, tables_dir), support)
+
+
 def family_hours_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How working status, sex and age each shift daily family hours, the others staying fixed."""
     return models.family_hours_effects(_respondents(spark, tables_dir))

@@ -227,3 +227,24 @@ FROM rows
 QUALIFY row_number() OVER (PARTITION BY respondent_id
                            ORDER BY landed_at DESC, file_name DESC, line_no DESC, line_id DESC) = 1
 """
+
+GROUPED_MEANS_ERRORS = _SUMMARY + """,
+used AS (SELECT working, sex, age, respondent_id, tufinlwgt AS w, family, hours
+         FROM (UNPIVOT (SELECT * FROM summary WHERE tufinlwgt > 0 AND isfinite(tufinlwgt))
+               ON primaryNeeds, work, other INTO NAME family VALUE hours) WHERE NOT isnan(hours)),
+means AS (SELECT working, sex, age, family, count(DISTINCT respondent_id) AS r, sum(w) AS total, sum(w * hours) / sum(w) AS mean
+          FROM used GROUP BY ALL),
+apart AS (SELECT working, sex, age, family, respondent_id, sum(w * (hours - mean)) AS e
+          FROM used JOIN means USING (working, sex, age, family) GROUP BY ALL)
+SELECT working, sex, age, family, r::BIGINT AS n_respondents, round(mean, 6) AS mean_hours,
+       CASE WHEN r > 1 THEN round(sqrt(r / (r - 1) * sum(e * e)) / total, 6) END AS std_error
+FROM apart JOIN means USING (working, sex, age, family) GROUP BY working, sex, age, family, r, mean, total
+"""
+
+RESPONDENT_HISTORY = RESPONDENT_LATEST[:RESPONDENT_LATEST.index("SELECT respondent_id, file_name")] + """,
+one AS (SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY respondent_id, landed_at
+                                                      ORDER BY file_name DESC, line_no DESC, line_id DESC) = 1)
+SELECT respondent_id, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, file_name, line_no, fields,
+       fields <> lag(fields) OVER w AS changed
+FROM one WINDOW w AS (PARTITION BY respondent_id ORDER BY landed_at)
+"""
