@@ -42,6 +42,11 @@ class Memo(dict):
             self[piece] = value
         return value
 
+    def forget(self) -> None:
+        """Give the memory back."""
+        self.clear()
+        self.old = {}
+
 
 class PieceMemo:
     """Values of the pieces of a text, where a piece is a run of white space and the word after it.
@@ -55,6 +60,10 @@ class PieceMemo:
         self.plain = Memo(make, max_entries)
         self.spaced = Memo(lambda word: make(" " + word), max_entries)
 
+    def forget(self) -> None:
+        self.plain.forget()
+        self.spaced.forget()
+
     def values(self, text: str) -> Iterator[Any]:
         if _BLANK_AFTER_SPACE.search(text):
             return map(self.plain.__getitem__, _BLANKS_THEN_WORD.findall(text))

@@ -130,12 +130,22 @@ def pack(sized: DataFrame, costs: Mapping[int, float] = COSTS, group: int = GROU
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, costs: Mapping[int, float] = COSTS) -> DataFrame:
-    """Count the tokens of every document and pack the documents into training sequences."""
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, costs: Mapping[int, float] = COSTS, end_tokens: int = 1
+) -> DataFrame:
+    """Count the tokens of every document and pack the documents into training sequences.
+
+    Each document takes ``end_tokens`` more than its text, room for the id that ends it.
+    Null and empty texts take that room alone.  The columns are those of :func:`pack`.
+    """
     content = read_shared(docs.sparkSession, tokenizer_path)
 
     def make() -> Callable[[str], tuple]:
         tokens = encoder(content.value)
-        return lambda text: (tokens.count(text),)
+        return lambda text: (tokens.count(text) + end_tokens,)
+
+    def release() -> None:
+        # Workers are used again, by other stages too, and would hold these words as long as they live.
+        encoder(content.value).forget()
 
-    return pack(per_document(docs, "doc_id", "text", "n_tokens bigint", make), costs)
+    return pack(per_document(docs, "doc_id", "text", "n_tokens bigint", make, release), costs)

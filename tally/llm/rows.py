@@ -25,22 +25,26 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterat
 
 def per_document(
     docs: DataFrame, id_col: str, text_col: str, schema: str,
-    make: Callable[[], Callable[[str], tuple]],
+    make: Callable[[], Callable[[str], tuple]], release: Callable[[], None] | None = None,
 ) -> DataFrame:
     """One output row per document: its id, then what the function from ``make`` returns.
 
-    ``make`` runs once per task.  A null text counts as empty.  Only the two named
+    ``make`` runs once per task, and ``release`` when the task has ended.  A null text counts as empty.  Only the two named
     columns are read, so other columns, whatever they are called, cannot clash.
     """
     selected = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         result_of = None
-        for batch in small_batches(batches):
-            result_of = result_of or make()
-            results = [result_of(text or "") for text in batch["text"].to_pylist()]
-            columns = [batch["id"], *(pa.array(column) for column in zip(*results, strict=True))]
-            yield pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(len(columns))])
+        try:
+            for batch in small_batches(batches):
+                result_of = result_of or make()
+                results = [result_of(text or "") for text in batch["text"].to_pylist()]
+                columns = [batch["id"], *(pa.array(column) for column in zip(*results, strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(len(columns))])
+        finally:
+            if release and result_of:
+                release()
 
     names = [part.split()[0] for part in schema.split(",")]
     id_type = docs.schema[id_col].dataType.simpleString()

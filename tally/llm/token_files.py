@@ -65,6 +65,11 @@ class Encoder:
         """The number of ids of a text."""
         return len(self.encode(text)) // array(self.kind).itemsize
 
+    def forget(self) -> None:
+        """Drop the remembered words, for a worker that goes on to other tasks."""
+        self.words.forget()
+        self.pieces.forget()
+
 
 @lru_cache(maxsize=2)
 def encoder(content: str) -> Encoder:

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tally.llm.merges import merge_file
-from tally.llm.packing import COSTS, best_fit, pack
+from tally.llm.packing import COSTS, best_fit, pack, pack_documents
 from tally.llm.token_counts import prefix_counts, token_counts, truncated
 from tally.llm.token_files import TokenFile, read_documents, write_token_files
 from tally.llm.word_codec import WordCodec, round_trip
@@ -118,3 +118,10 @@ def test_encoding_of_words_agrees_with_the_walk_over_prefixes(path):
     automaton = merge_file(content(path)).automaton
     for word in ("hello", "aaaaaaa", "internationalization", "zzzxq"):
         assert len(automaton.encode(word)) == automaton.prefix_counts(word)[-1]
+
+
+def test_packed_documents_leave_room_for_their_end(spark):
+    library = Tokenizer.from_str(content(BYTES))
+    packed = pack_documents(odd_rows(spark), BYTES).groupBy("doc_id").sum("n_tokens").collect()
+    assert {i: n for i, n in packed} == {i: len(library.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(ODD)}
+    assert pack_documents(odd_rows(spark).limit(0), BYTES).count() == 0
