@@ -17,47 +17,39 @@ from tally.operators import mentions as ops
 from tally.sources import dump, survey
 from tests.compare import rows
 
-ARTICLES = {
-    "a": ("title", "Brewing Java"),
-    "b": ("1", "We teach Scala here"),
-    "c": ("2", "Our team left Java behind and moved to Scala"),
-    "d": ("1", "Scripts in Groovy call a server written in Erlang"),
-    "e": ("2", "This build mixes Java with Scala modules"),
-    "f": ("3", "Nobody on the night shift reads Scala"),
-    "g": ("4", "She ported a parser from Haskell to Java"),
-    "h": ("5", "Old payroll systems still need Java"),
-}
+# Notices on a village board.
+NOTICES = [
+    ("Harbour", "fog at dawn and fog at dusk"),
+    ("Harbour", "tide table for the north pier"),
+    ("Bakery", "fresh Rye bread unless the fog keeps us home"),
+    ("", "tide tide tide"),
+    ("Chess club", "the pawn; the knight and one more pawn"),
+    ("Empty", ""),
+]
+WANTED = ["storm", "pier", "pawn", "tide", "fog", "Rye"]
 
 
-def _articles(spark, keys):
-    data = [(i + 1, *ARTICLES[k]) for i, k in enumerate(keys)]
-    return spark.createDataFrame(data, "line_id bigint, title string, text string")
+def _notices(spark):
+    return spark.createDataFrame([(i, *notice) for i, notice in enumerate(NOTICES, 1)], "line_id bigint, title string, text string")
 
 
 def _terms(spark, terms):
     return spark.createDataFrame([(t,) for t in terms], "term string")
 
 
-def test_single_term_count(spark):
-    assert rows(ops.term_doc_count(_articles(spark, "a"), "Java")) == [(1,)]
-
-
-def test_dense_ranking_puts_scala_first(spark):
-    got = rows(ops.rank_terms_dense(_articles(spark, "bc"), _terms(spark, ["Scala", "Java"])))
-    assert got == [("Scala", 2), ("Java", 1)]
-
-
-def test_index_has_two_rows_and_ranks_scala_first(spark):
-    index = ops.inverted_index(_articles(spark, "def"), _terms(spark, ["Scala", "Java"]))
-    got = {r["term"]: [p["title"] for p in r["postings"]] for r in index.collect()}
-    assert got == {"Scala": ["2", "3"], "Java": ["2"]}
-    assert rows(ops.rank_terms_from_index(index)) == [("Scala", 2), ("Java", 1)]
+def test_rankings_order_ties_by_term_and_keep_or_drop_zeros(spark):
+    notices, terms = _notices(spark), _terms(spark, WANTED)
+    mentioned = [("fog", 2), ("tide", 2), ("Rye", 1), ("pawn", 1), ("pier", 1)]
+    assert rows(ops.rank_terms_dense(notices, terms)) == [*mentioned, ("storm", 0)]
+    assert rows(ops.rank_terms_by_sum(notices, terms)) == mentioned
+    assert [rows(ops.term_doc_count(notices, term)) for term in ("fog", "the", "storm")] == [[(2,)], [(3,)], [(0,)]]
 
 
-def test_sum_ranking_over_five_articles(spark):
-    terms = _terms(spark, ["Scala", "Java", "Groovy", "Haskell", "Erlang"])
-    got = rows(ops.rank_terms_by_sum(_articles(spark, "defgh"), terms))
-    assert got == [("Java", 3), ("Scala", 2), ("Erlang", 1), ("Groovy", 1), ("Haskell", 1)]
+def test_index_lists_the_notices_of_each_term(spark):
+    index = ops.inverted_index(_notices(spark), _terms(spark, WANTED))
+    lists = {row.term: [posting.line_id for posting in row.postings] for row in index.collect()}
+    assert lists == {"fog": [1, 3], "tide": [2, 4], "pier": [2], "Rye": [3], "pawn": [5]}
+    assert rows(ops.rank_terms_from_index(index)) == [("fog", 2), ("tide", 2), ("Rye", 1), ("pawn", 1), ("pier", 1)]
 
 
 TOKEN_TEXTS = ["Java Java Java", " a  Java ", "JavaScript", "java", "Java, then", "a\nJava", "a\tJava",
