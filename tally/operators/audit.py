@@ -12,7 +12,7 @@ concatenation in range order, so the sorting and collecting are spread over task
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions import dump as dumpf
@@ -96,3 +96,34 @@ def title_repeats(articles: DataFrame) -> DataFrame:
     texts = keyed.groupBy("title", "digest", "n_chars").agg(F.count("*").alias("n"))
     per_title = texts.groupBy("title").agg(F.sum("n").cast("long").alias("n_lines"), F.count("*").alias("n_texts"))
     return per_title.where(F.col("n_lines") >= 2)
+
+
+def landing_spans(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """Lines of a file that landed in the same stretch of ``gap_seconds``, as short bursts.
+
+    They are close enough to each other to belong together.  A file that holds a large share
+    of all lines is thus reduced before it is put in order.
+    """
+    stretch = F.floor(F.unix_micros("arrived_at") / (gap_seconds * 1_000_000))
+    return lines.groupBy("dump_file", stretch.alias("stretch")).agg(
+        F.min("arrived_at").alias("burst_start"), F.max("arrived_at").alias("burst_end"), F.count("*").alias("n_lines")
+    ).drop("stretch")
+
+
+def merged_bursts(bursts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the bursts of each file that are no more than ``gap_seconds`` apart or overlap."""
+    order = Window.partitionBy("dump_file").orderBy("burst_start", "burst_end")
+    end_before = F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("burst_start") - F.unix_micros(end_before)
+    opens = F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = bursts.withColumn("opens", opens).withColumn("burst", F.sum("opens").over(order))
+    return numbered.groupBy("dump_file", "burst").agg(
+        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("n_lines").alias("n_lines")
+    ).drop("burst")
+
+
+def with_pauses(bursts: DataFrame) -> DataFrame:
+    """Add ``pause_seconds`` since the file's burst before, null for its first."""
+    end_before = F.lag("burst_end").over(Window.partitionBy("dump_file").orderBy("burst_start"))
+    pause = (F.unix_micros("burst_start") - F.unix_micros(end_before)) / 1_000_000
+    return bursts.withColumn("pause_seconds", pause)

@@ -225,6 +225,11 @@ def title_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.title_mentions(_token_articles(spark, tables_dir))
 
 
+def title_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article titles by how important the titles are that mention them."""
+    return topics.title_importance(_token_articles(spark, tables_dir))
+
+
 def term_report_dense(spark: SparkSession, tables_dir: str, set_name: str = "languages",
                       out_dir: str | None = None) -> DataFrame:
     return term_report(spark, tables_dir, set_name, out_dir, method="dense")

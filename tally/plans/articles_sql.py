@@ -219,3 +219,15 @@ near AS (SELECT t.term, w.token FROM (SELECT DISTINCT token FROM tokens WHERE to
 SELECT n.term, n.token, count(*) AS n_docs, count_if(NOT list_contains(t.words, n.term))::BIGINT AS n_missed
 FROM near n JOIN tokens t ON t.token = n.token GROUP BY n.term, n.token
 """
+
+LANDING_BURSTS = """
+WITH lines AS (SELECT DISTINCT line_id, dump_file, arrived_at FROM dump_lines),
+steps AS (SELECT *, arrived_at - lag(arrived_at) OVER (PARTITION BY dump_file ORDER BY arrived_at) AS step FROM lines),
+numbered AS (SELECT *, count_if(step IS NULL OR step > INTERVAL 1 HOUR)
+                         OVER (PARTITION BY dump_file ORDER BY arrived_at RANGE UNBOUNDED PRECEDING) AS burst FROM steps),
+bursts AS (SELECT dump_file, min(arrived_at) AS burst_start, max(arrived_at) AS burst_end, count(*)::BIGINT AS n_lines
+           FROM numbered GROUP BY dump_file, burst)
+SELECT *, (epoch_us(burst_start) - epoch_us(lag(burst_end) OVER (PARTITION BY dump_file ORDER BY burst_start))) / 1000000
+            AS pause_seconds
+FROM bursts
+"""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import audit
 from tally.operators import mentions as ops
 from tally.sources import dump
 from tally.sources.tables import read_table
@@ -26,6 +27,7 @@ ARTICLE_SCHEMA = (
 )
 POSTING_SCHEMA = "term string, line_id bigint, title string"
 RANKING_SCHEMA = "term string, n_docs bigint"
+BURST_SCHEMA = "dump_file string, burst_start timestamp, burst_end timestamp, n_lines bigint"
 PARTIAL_WINDOW_COUNTS = "term string, window_start timestamp, n bigint"
 
 
@@ -129,3 +131,21 @@ def term_counts_windowed(spark: SparkSession, landing_dir: str, set_name: str =
     common.drain(_start(spark, landing_dir, folders, "windowed", store, **options))
     partials = common.read_partials(spark, f"{folders.out}/partials", PARTIAL_WINDOW_COUNTS)
     return partials.groupBy("term", "window_start").agg(F.sum("n").cast("long").alias("n_docs"))
+
+
+def landing_bursts_stream(spark: SparkSession, landing_dir: str, gap_seconds: int = 3600, out_dir: str | None = None,
+                          folders: StreamFolders | None = None, **options) -> DataFrame:
+    """Keep the table ``bursts`` current: the runs of lines in which each dump file landed.
+
+    A pause longer than ``gap_seconds`` ends a burst.  Bursts are never closed for good: a late
+    line extends one or joins two, because each batch merges its own with those stored before.
+    """
+    folders = folders or StreamFolders.fresh(spark, out_dir, "bursts_stream")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        known = common.read_batch(spark, f"{folders.out}/bursts", batch_id - 1, BURST_SCHEMA)
+        both = known.unionByName(audit.landing_spans(batch, gap_seconds))
+        common.write_batch_once(audit.merged_bursts(both, gap_seconds), common.batch_path(f"{folders.out}/bursts", batch_id))
+
+    common.drain(_start(spark, landing_dir, folders, "bursts", store, **options))
+    return audit.with_pauses(common.read_latest(spark, f"{folders.out}/bursts", BURST_SCHEMA))

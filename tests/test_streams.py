@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,26 @@ def test_windowed_counts_match_batch(spark):
     assert_same(got, tables(SCALE), articles_sql.WINDOWED_COUNTS.replace("{terms}", "function_words"))
 
 
+def test_landing_bursts_match_batch(spark):
+    got = _run_in_two_landings("dump_lines", lambda **k: dump_streams.landing_bursts_stream(spark, **k), files_per_batch=2)
+    assert_same(got, tables(SCALE), articles_sql.LANDING_BURSTS)
+
+
+def test_a_late_line_joins_two_bursts(spark):
+    landing, folders = tempfile.mkdtemp(prefix="tally-landing-"), _folders()
+
+    def land(name, minutes):
+        start = dt.datetime(2026, 2, 3, tzinfo=dt.timezone.utc)
+        rows = {"line_id": [int(m) for m in minutes], "dump_file": ["a"] * len(minutes),
+                "arrived_at": [start + dt.timedelta(minutes=m) for m in minutes]}
+        pq.write_table(pa.table(rows), os.path.join(landing, f"dump_lines-{name}.parquet"))
+        found = dump_streams.landing_bursts_stream(spark, landing, folders=folders).orderBy("burst_start").collect()
+        return [(row.n_lines, row.pause_seconds) for row in found]
+
+    assert land("1", [0, 60, 180, 300]) == [(2, None), (1, 7200.0), (1, 7200.0)]
+    assert land("2", [0, 120]) == [(4, None), (1, 7200.0)]
+
+
 def test_respondent_stream_matches_batch(spark):
     folders = _folders()
     got = _run_in_two_landings(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 
 from tally.operators import topics
@@ -38,6 +40,32 @@ def test_titles_are_found_between_spaces_only(spark):
     assert topics.article_topics(articles.where("false")).count() == 0
 
 
+def by_matrix(articles: list[tuple]) -> dict[str, tuple]:
+    """Solve the importance of all titles at once."""
+    titles = sorted({title for _, title, _ in articles if title})
+    links = np.array([
+        [a != b and any(t == a and f" {b} " in f" {text} " for _, t, text in articles) for b in titles] for a in titles
+    ], float)
+    out = links.sum(axis=1, keepdims=True)
+    steps = np.where(out > 0, links / np.maximum(out, 1), 1 / len(titles))
+    n = len(titles)
+    ranks = np.linalg.solve(np.eye(n) - 0.85 * steps.T, np.full(n, 0.15 / n))
+    return {title: (int(links[:, i].sum()), pytest.approx(ranks[i], rel=1e-5)) for i, title in enumerate(titles)}
+
+
+def test_importance_equals_the_matrix_solution(spark):
+    rng = random.Random(3)
+    names = ["a", "b", "c d", "c", "e", "f", "g h i", "alone"]
+    data = [(i, rng.choice(names[:-2]), " ".join(rng.choices(names[:-1], k=rng.randint(0, 2)))) for i in range(14)]
+    data += [(90, "alone", ""), (91, "", "a b"), (92, "g h i", "a"), data[0]]
+    articles = spark.createDataFrame(data, "line_id bigint, title string, text string")
+    got = topics.title_importance(articles).collect()
+    assert {row.title: (row.n_linking, row.importance) for row in got} == by_matrix(data)
+    assert sum(row.importance for row in got) == pytest.approx(1)
+    assert [row.importance for row in got] == sorted((row.importance for row in got), reverse=True)
+    assert topics.title_importance(articles.where("false")).count() == 0
+
+
 def test_topics_separate_two_vocabularies(spark):
     """Made up for the test: half of the texts are about sailing, the others about baking."""
     themes = ["harbour sail anchor mast rudder", "flour oven yeast dough butter"]
