@@ -76,3 +76,15 @@ def test_topics_separate_two_vocabularies(spark):
     by_theme = [{found[i]["topic"] for i in range(t, 60, 2)} for t in (0, 1)]
     assert len(by_theme[0]) == len(by_theme[1]) == 1 and by_theme[0] != by_theme[1]
     assert set(themes[0].split()) <= set(found[0]["topic_words"][:5])
+
+
+def test_a_small_late_topic_of_rare_words_is_learned(spark):
+    """Made up for the test: the last 12 of 400 texts are about falconry, the others use common words."""
+    rng = random.Random(2)
+    common = [f"{a}{b}" for a in ("bar", "lom", "tis", "ved", "kun") for b in ("a", "e", "i", "o", "u")]
+    data = [(i, "t", " ".join(rng.choices(common, k=12))) for i in range(388)]
+    data += [(i, "t", " ".join(rng.choices("falcon jess lure mews talon hood".split(), k=12))) for i in range(388, 400)]
+    found = topics.article_topics(spark.createDataFrame(data, "line_id bigint, title string, text string"), k=2, common=0.9).collect()
+    late = {row.topic for row in found if row.line_id >= 388}
+    assert len(late) == 1
+    assert {"falcon", "jess", "lure", "mews", "talon", "hood"} & set(next(r.topic_words for r in found if r.topic in late))
