@@ -23,6 +23,7 @@ import json
 from functools import cached_property, lru_cache
 
 import regex
+from tokenizers import Tokenizer
 
 MAX_ARCS = 1_000_000
 
@@ -191,14 +192,26 @@ class MergeFile:
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [spec.get("pre_tokenizer") or {}]
         stated = [s["pattern"]["Regex"] for s in steps if s.get("type") == "Split"]
         self.words = regex.compile(stated[0] if stated else self.WORDS)
-        normalizer = spec.get("normalizer") or {}
-        self.normalizers = [s["type"] for s in normalizer.get("normalizers", [normalizer]) if s.get("type")]
+        self.normalizer = spec.get("normalizer")
+        bare = {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.rules = json.dumps(spec | bare)
 
     @cached_property
     def automaton(self) -> MergeAutomaton:
         """The merges, compiled when first asked for."""
         return MergeAutomaton(*self.compiled_from)
 
+    @cached_property
+    def splitter(self) -> Tokenizer:
+        """The library's own normalizing and splitting of words, without a model."""
+        return Tokenizer.from_str(self.rules)
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text in byte symbols, by the Unicode tables that the library holds."""
+        normalizer = self.splitter.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normal)]
+
     def parts(self, text: str) -> list[str]:
         """The text cut at special tokens, which are parts of their own."""
         if self.special_at is None or "<" not in text:

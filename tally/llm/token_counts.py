@@ -22,7 +22,7 @@ class PrefixCounts:
     """
 
     def __init__(self, file: MergeFile):
-        if file.normalizers:
+        if file.normalizer:
             raise ValueError("prefix counts need a tokenizer that leaves texts as they are")
         self.file = file
         self.words = Memo(lambda word: file.automaton.prefix_counts(file.as_symbols(word))[-1])

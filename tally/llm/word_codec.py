@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import unicodedata
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -15,42 +14,41 @@ from tally.llm.memo import Memo
 from tally.llm.merges import MergeFile, merge_file
 from tally.llm.rows import per_document, read_shared
 
+#: Characters before this one never join the one before them, and Python and the library treat them alike.
+BEYOND_LATIN = "\u0250"
+
 
 class WordCodec:
     """Encodes with a merge automaton and decodes by the labels of its arcs.
 
     Words never span a space, so a text is encoded space by space from remembered
-    pieces.  The file's normalizers (NFC, lower case) are applied within a piece.
+    pieces.  Latin letters are put in lower case and split here.  Pieces with other
+    characters are normalized and split by the library, whose Unicode tables differ from
+    Python's.
     """
 
     def __init__(self, file: MergeFile):
-        unknown = set(file.normalizers) - {"NFC", "Replace", "Lowercase"}
-        if unknown:
-            raise ValueError(f"normalizers not supported: {sorted(unknown)}")
         self.file = file
-        self.words = Memo(lambda word: array("I", file.automaton.encode(file.as_symbols(word))).tobytes())
+        steps = [step["type"] for step in (file.normalizer or {}).get("normalizers", [])]
+        self.plain = steps == ["NFC", "Replace", "Lowercase"]
+        self.words = Memo(lambda symbols: array("I", file.automaton.encode(symbols)).tobytes())
         self.pieces = Memo(self._encode_piece)
         self.labels = dict(file.automaton.labels) | {i: text for text, i in file.special.items()}
 
-    def normalize(self, text: str) -> str:
-        if "NFC" in self.file.normalizers:
-            text = unicodedata.normalize("NFC", text)
-        if "Lowercase" in self.file.normalizers:
-            # Each character by itself: a capital sigma never becomes the final form.
-            text = text.replace("Σ", "σ").lower()
-        return text
-
     def _encode_piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():
-            return self.words[self.normalize(piece)]
         ids = []
         for part in self.file.parts(piece):
             if part in self.file.special:
                 ids.append(array("I", [self.file.special[part]]).tobytes())
             else:
-                ids += map(self.words.__getitem__, self.file.words.findall(self.normalize(part)))
+                ids += map(self.words.__getitem__, self._split(part))
         return b"".join(ids)
 
+    def _split(self, part: str) -> list[str]:
+        if self.plain and max(part) < BEYOND_LATIN:
+            return [self.file.as_symbols(word) for word in self.file.words.findall(part.lower())]
+        return self.file.split(part)
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, text.split(" "))), dtype="<u4")
 

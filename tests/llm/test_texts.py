@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -51,6 +52,25 @@ def test_automaton_encodes_and_decodes_like_the_library():
         assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_like_the_library():
+    library, codec = Tokenizer.from_str(content(WORDS)), WordCodec(merge_file(content(WORDS)))
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000 and not 0x20000 <= i < 0xE0000 and i < 0xF0000]
+    texts = [f"A{c}b {c}{c}" for c in characters]
+    for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert codec.encode(text).tolist() == want.ids, hex(ord(text[1]))
+
+
+def test_digests_of_documents(spark):
+    library, want = Tokenizer.from_str(content(WORDS)), []
+    for i, text in enumerate(ODD):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4").tobytes(), decoded.encode())]
+        want.append((i, len(ids), *digests))
+    assert [tuple(r) for r in round_trip(odd_rows(spark), WORDS).orderBy("doc_id").collect()] == want
+    assert round_trip(odd_rows(spark).limit(0), WORDS).count() == 0
+
+
 def test_counts_at_every_prefix():
     library, counts = Tokenizer.from_str(content(BYTES)), prefix_counts(content(BYTES))
     for text in [t for t in ODD if t and len(t) < 100] + random_texts(500):
@@ -66,7 +86,6 @@ def test_documents_with_odd_texts(spark):
     rows = token_counts(docs, BYTES, 512).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == want
     assert all(r.over_limit == (r.n_tokens > 512) and r.n_bytes == len((ODD[r.doc_id] or "").encode()) for r in rows)
-    assert round_trip(docs, WORDS).count() == len(ODD)
     assert max(len(r.text) for r in truncated(docs, BYTES, 10).collect()) <= max(map(len, filter(None, ODD)))
     assert token_counts(docs.limit(0), BYTES).count() == 0
 
