@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +32,20 @@ def _labels() -> list[Column]:
     ]
 
 
-def mean_errors(respondents: DataFrame) -> DataFrame:
-    """Weighted mean daily hours per group and family, with their standard errors.
-
-    Respondents are the sampled units, so all rows of one id vary together.  With ``e`` the
-    sum over an id's rows of weight times distance from the mean, ``r`` ids and total weight
-    ``W``, the error is ``sqrt(r / (r - 1) * sum(e * e)) / W``: null for a single respondent.
-
-    Kept are rows in or near the labor force with a finite weight above zero, and for each
-    family those with known hours.  The sums per id are stored, since the means and the
-    distances from them both start there.
-    """
+def _known_hours(respondents: DataFrame) -> DataFrame:
+    """One row per usable respondent row and family with known hours: id, weight, group, family, hours."""
     kept = labor_force(respondents).where(_usable_weight()).select(
         "respondent_id", F.col(WEIGHT).alias("weight"), *_labels(), *family_hours_columns(respondents.columns)
     )
     hours = kept.unpivot(["respondent_id", "weight", *KEYS], list(sv.FAMILIES), "family", "hours")
+    return hours.where(F.col("hours").isNotNull() & ~F.isnan("hours"))
+
+
+def _estimates(hours: DataFrame) -> DataFrame:
+    """Respondents, mean hours and standard error per group and family, unrounded."""
     keys = [*KEYS, "family"]
     per_id = store(
-        hours.where(F.col("hours").isNotNull() & ~F.isnan("hours")).groupBy(*keys, "respondent_id").agg(
+        hours.groupBy(*keys, "respondent_id").agg(
             F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("hours")).alias("weighted"),
         ), "respondent-sums",
     )
@@ -58,8 +57,44 @@ def mean_errors(respondents: DataFrame) -> DataFrame:
     squares = apart.groupBy(*keys, "n_respondents", "total", "mean_hours").agg(F.sum(F.col("e") * F.col("e")).alias("q"))
     r = F.col("n_respondents")
     error = F.when(r > 1, F.sqrt(r / (r - 1) * F.col("q")) / F.col("total"))
-    return squares.select(
-        *keys, "n_respondents", F.round("mean_hours", DIGITS).alias("mean_hours"), F.round(error, DIGITS).alias("std_error")
+    return squares.select(*keys, "n_respondents", "mean_hours", error.alias("std_error"))
+
+
+def mean_errors(respondents: DataFrame) -> DataFrame:
+    """Weighted mean daily hours per group and family, with their standard errors.
+
+    Respondents are the sampled units, so all rows of one id vary together.  With ``e`` the
+    sum over an id's rows of weight times distance from the mean, ``r`` ids and total weight
+    ``W``, the error is ``sqrt(r / (r - 1) * sum(e * e)) / W``: null for a single respondent.
+
+    Kept are rows in or near the labor force with a finite weight above zero, and for each
+    family those with known hours.  The sums per id are stored, since the means and the
+    distances from them both start there.
+    """
+    rounded = {name: F.round(name, DIGITS) for name in ("mean_hours", "std_error")}
+    return _estimates(_known_hours(respondents)).withColumns(rounded)
+
+
+def wave_changes(before: DataFrame, after: Iterable[DataFrame]) -> DataFrame:
+    """How mean daily hours differ between two samples, with the standard error of each change.
+
+    ``before`` and each table of ``after`` are wide respondent tables; those of ``after`` may
+    differ in their activity columns and count as one sample.  Means and their errors are
+    those of :func:`mean_errors`.  The samples are taken as independent, so squared errors
+    add up.  A group and family that only one sample has keeps its row, without a change.
+    """
+    hours = _known_hours(before)
+    landed = reduce(DataFrame.union, map(_known_hours, after), hours.where("false"))
+    keys = [*KEYS, "family"]
+    old, new = (
+        _estimates(sample).toDF(*keys, f"n_{side}", f"mean_{side}", f"error_{side}")
+        for sample, side in ((hours, "before"), (landed, "after"))
+    )
+    error = F.sqrt(F.col("error_before") * F.col("error_before") + F.col("error_after") * F.col("error_after"))
+    return old.join(new, keys, "full").select(
+        *keys, *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_before", "n_after")),
+        *(F.round(mean, DIGITS).alias(mean) for mean in ("mean_before", "mean_after")),
+        F.round(F.col("mean_after") - F.col("mean_before"), DIGITS).alias("change"), F.round(error, DIGITS).alias("std_error"),
     )
 
 

@@ -75,6 +75,11 @@ def respondent_as_of(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(src.row_history(_lines(spark, tables_dir)), new_run_dir(spark, out_dir, "respondent_history"))
 
 
+def implausible_diaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed diaries that pass the format checks although their minutes can't make up a day."""
+    return src.implausible_diaries(_lines(spark, tables_dir))
+
+
 def survey_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.file_audit(src.classify_lines(_lines(spark, tables_dir)))
 
@@ -193,6 +198,11 @@ def grouped_means_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimation.mean_errors(_respondents(spark, tables_dir))
 
 
+def survey_wave_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes in time use from the stored survey to the newly landed files, with their sampling errors."""
+    return estimation.wave_changes(_respondents(spark, tables_dir), src.latest_tables(_lines(spark, tables_dir)))
+
+
 def calibrated_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survey weights in which all days of the week count equally for each sex and age."""
     return estimation.calibrated_weights(_respondents(spark, tables_dir))

@@ -6,18 +6,22 @@ sums of complete families only.  This is deliberately a different formulation fr
 the Spark jobs, which sum the columns of a row directly.
 """
 
-# Respondent rows with their family hours, labels and the kept summary.
-_SUMMARY = """
-WITH r AS (SELECT row_number() OVER () AS rid, * FROM respondents),
-cols AS (
-  SELECT column_name AS activity, ordinal_position,
+_FAMILY_OF_COLUMN = """
     CASE WHEN starts_with(column_name, 't1801') OR starts_with(column_name, 't1803') THEN 'primaryNeeds'
          WHEN starts_with(column_name, 't1805') THEN 'work'
          WHEN substr(column_name, 1, 3) IN ('t01', 't03', 't11') THEN 'primaryNeeds'
          WHEN substr(column_name, 1, 3) = 't05' THEN 'work'
          WHEN substr(column_name, 1, 3) IN ('t02', 't04', 't06', 't07', 't08', 't09', 't10',
                                             't12', 't13', 't14', 't15', 't16', 't18') THEN 'other'
-    END AS family
+    END
+"""
+
+# Respondent rows with their family hours, labels and the kept summary.
+_SUMMARY = """
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM respondents),
+cols AS (
+  SELECT column_name AS activity, ordinal_position,
+    """ + _FAMILY_OF_COLUMN + """ AS family
   FROM information_schema.columns
   WHERE table_name = 'respondents' AND regexp_full_match(column_name, 't[0-9]{6}')),
 expected AS (SELECT family, count(*) AS n FROM cols WHERE family IS NOT NULL GROUP BY family),
@@ -228,18 +232,57 @@ QUALIFY row_number() OVER (PARTITION BY respondent_id
                            ORDER BY landed_at DESC, file_name DESC, line_no DESC, line_id DESC) = 1
 """
 
-GROUPED_MEANS_ERRORS = _SUMMARY + """,
-used AS (SELECT working, sex, age, respondent_id, tufinlwgt AS w, family, hours
-         FROM (UNPIVOT (SELECT * FROM summary WHERE tufinlwgt > 0 AND isfinite(tufinlwgt))
-               ON primaryNeeds, work, other INTO NAME family VALUE hours) WHERE NOT isnan(hours)),
+# Means and standard errors of the rows in ``used``.
+_ESTIMATES = """,
 means AS (SELECT working, sex, age, family, count(DISTINCT respondent_id) AS r, sum(w) AS total, sum(w * hours) / sum(w) AS mean
           FROM used GROUP BY ALL),
 apart AS (SELECT working, sex, age, family, respondent_id, sum(w * (hours - mean)) AS e
           FROM used JOIN means USING (working, sex, age, family) GROUP BY ALL)
-SELECT working, sex, age, family, r::BIGINT AS n_respondents, round(mean, 6) AS mean_hours,
-       CASE WHEN r > 1 THEN round(sqrt(r / (r - 1) * sum(e * e)) / total, 6) END AS std_error
+SELECT working, sex, age, family, r::BIGINT AS n, mean, CASE WHEN r > 1 THEN sqrt(r / (r - 1) * sum(e * e)) / total END AS error
 FROM apart JOIN means USING (working, sex, age, family) GROUP BY working, sex, age, family, r, mean, total
 """
+_USED = """
+used AS (SELECT working, sex, age, respondent_id, tufinlwgt AS w, family, hours
+         FROM (UNPIVOT (SELECT * FROM summary WHERE tufinlwgt > 0 AND isfinite(tufinlwgt))
+               ON primaryNeeds, work, other INTO NAME family VALUE hours) WHERE NOT isnan(hours))
+"""
+_STORED_ESTIMATES = _SUMMARY + "," + _USED + _ESTIMATES
+
+GROUPED_MEANS_ERRORS = f"""
+SELECT working, sex, age, family, n AS n_respondents, round(mean, 6) AS mean_hours, round(error, 6) AS std_error
+FROM ({_STORED_ESTIMATES})
+"""
+
+# The same estimates from the current row of each respondent in the landed lines.
+_LANDED_ESTIMATES = f"""
+WITH parts AS (SELECT respondent_id, f.name AS column_name, f.value AS value
+               FROM (SELECT respondent_id, unnest(fields) AS f FROM ({RESPONDENT_LATEST}))),
+people AS (SELECT respondent_id, max(value) FILTER (column_name = 'telfs') AS telfs,
+                  max(value) FILTER (column_name = 'tesex') AS tesex, max(value) FILTER (column_name = 'teage') AS teage,
+                  max(value) FILTER (column_name = 'tufinlwgt') AS tufinlwgt,
+                  sum(value) FILTER (family = 'primaryNeeds') / 60 AS primaryNeeds,
+                  sum(value) FILTER (family = 'work') / 60 AS work, sum(value) FILTER (family = 'other') / 60 AS other
+           FROM (SELECT *, {_FAMILY_OF_COLUMN} AS family FROM parts) GROUP BY respondent_id),
+summary AS (SELECT *, CASE WHEN telfs IN (1, 2) THEN 'working' ELSE 'not working' END AS working,
+                   CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+                   CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active' ELSE 'elder' END AS age
+            FROM people WHERE telfs <= 4),{_USED}{_ESTIMATES}
+"""
+
+SURVEY_WAVE_CHANGES = f"""
+SELECT working, sex, age, family, coalesce(b.n, 0) AS n_before, coalesce(a.n, 0) AS n_after, round(b.mean, 6) AS mean_before,
+       round(a.mean, 6) AS mean_after, round(a.mean - b.mean, 6) AS change, round(sqrt(b.error ** 2 + a.error ** 2), 6) AS std_error
+FROM ({_STORED_ESTIMATES}) b FULL JOIN ({_LANDED_ESTIMATES}) a USING (working, sex, age, family)
+"""
+
+IMPLAUSIBLE_DIARIES = _LINES + """,
+minutes AS (SELECT line_id, file_name, line_no, fields[1] AS respondent_id, i, names[i] AS name, CAST(fields[i] AS DOUBLE) AS m
+            FROM (SELECT *, unnest(range(2, len(fields) + 1)) AS i FROM v WHERE kind = 'data' AND reason IS NULL))
+SELECT file_name, line_no, respondent_id,
+       coalesce(round(sum(m) FILTER (regexp_full_match(name, 't[0-9]{6}')), 2), 0) AS total_minutes,
+       coalesce(list(name ORDER BY i) FILTER (regexp_full_match(name, 't[0-9]{6}') AND m NOT BETWEEN 0 AND 1440), []) AS bad_activities
+FROM minutes GROUP BY line_id, file_name, line_no, respondent_id HAVING total_minutes <> 1440 OR len(bad_activities) > 0
+"""
 
 RESPONDENT_HISTORY = RESPONDENT_LATEST[:RESPONDENT_LATEST.index("SELECT respondent_id, file_name")] + """,
 one AS (SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY respondent_id, landed_at

@@ -30,6 +30,26 @@ def test_errors_and_history_equal_reference_sql(spark, out_dir, scale):
     assert assert_same(jobs.respondent_as_of(spark, d, out_dir), d, sql.RESPONDENT_HISTORY)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_changes_and_implausible_diaries_equal_reference_sql(spark, scale):
+    d = tables(scale)
+    assert assert_same(jobs.survey_wave_changes(spark, d), d, sql.SURVEY_WAVE_CHANGES)
+    assert_same(jobs.implausible_diaries(spark, d), d, sql.IMPLAUSIBLE_DIARIES)
+
+
+def test_diaries_that_make_up_no_day(spark):
+    lines = [
+        "id,t010101,tuweight,t020101,t05010", "a,1440,9999,0,5", "b,1441,1,-1,0", "c,700,740,0,0", "d,1439.996,1,0,0",
+        '"",1439.99,1,0,0', "f,x,1,0,0", "b,1441,1,-1,0",
+    ]
+    data = [(i, "a.csv", i, dt.datetime(2026, 2, 3), line) for i, line in enumerate(lines, 1)]
+    schema = "line_id bigint, file_name string, line_no bigint, arrived_at timestamp, value string"
+    got = src.implausible_diaries(spark.createDataFrame(data + data[2:3], schema)).orderBy("line_no").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (3, "b", 1440.0, ["t010101", "t020101"]), (4, "c", 700.0, []), (6, "", 1439.99, []), (8, "b", 1440.0, ["t010101", "t020101"]),
+    ]
+
+
 COLUMNS = "respondent_id string, tufinlwgt double, telfs double, tesex double, teage double, t010101 double, t050101 double, t020101 double"
 
 
@@ -52,6 +72,24 @@ def test_errors_agree_with_drawing_respondents_again(spark):
     assert got["primaryNeeds"].std_error == pytest.approx((drawn[:, 1] / drawn[:, 0]).std(), rel=0.06)
 
 
+def test_changes_between_samples(spark):
+    """Columns may differ between the landed tables, and a group may be missing on one side."""
+    def person(name, age, minutes):
+        return name, 1.0, 1.0, 1.0, age, minutes, 60.0, None
+
+    before = spark.createDataFrame([person("a", 30.0, 60.0), person("b", 30.0, 180.0), person("c", 70.0, 60.0)], COLUMNS)
+    after = spark.createDataFrame([person("a", 30.0, 240.0), person("d", 30.0, 240.0)], COLUMNS)
+    more = spark.createDataFrame([person("e", 18.0, 30.0)], COLUMNS).withColumnRenamed("t010101", "t010102")
+    got = estimation.wave_changes(before, [after, more]).where("family = 'primaryNeeds'").orderBy("age").collect()
+    # The two people before are one hour from their mean each: sqrt(2 / 1 * (1 + 1)) / 2 = 1.
+    assert [tuple(r)[2:] for r in got] == [
+        ("active", "primaryNeeds", 2, 2, 2.0, 4.0, 2.0, 1.0), ("elder", "primaryNeeds", 1, 0, 1.0, None, None, None),
+        ("young", "primaryNeeds", 0, 1, None, 0.5, None, None),
+    ]
+    alone = estimation.wave_changes(before, []).collect()
+    assert len(alone) == 4 and all(r.n_after == 0 and r.change is None for r in alone)
+
+
 def test_error_of_one_respondent_is_unknown(spark):
     row = ("a", 2.0, 1.0, 1.0, 30.0, 60.0, 0.0, 0.0)
     unusable = [("b", w, *row[2:]) for w in (None, 0.0, -1.0, float("nan"), float("inf"))]
