@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.vectors import is_whole, matrix
+from tally.sources.tables import store
 
 #: Numbers of segments, from coarse to fine.
 RESOLUTIONS = (4, 16)
-#: Queries and candidates that one task compares at a time.
-QUERY_BLOCK = 2048
+#: Queries that a task holds.  Candidates are sent once for each block of queries, so blocks are large.
+QUERY_BLOCK = 32_768
+#: Queries and candidates that a task compares at a time.
+TILE = 1024
 CANDIDATE_BLOCK = 4096
 
 
@@ -32,6 +35,13 @@ def summaries(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
+def products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Inner products of the given pairs, through the whole matrix where most pairs are asked for."""
+    if len(rows) > len(left) * len(right) // 64:
+        return (left @ right.T)[rows, columns]
+    return np.einsum("ij,ij->i", left[rows], right[columns])
+
+
 class TopList:
     """The best ``k`` candidates of each query so far; equal scores go to the smaller id."""
 
@@ -42,22 +52,18 @@ class TopList:
         self.found = np.full((len(query_ids), k), np.iinfo(np.int64).max)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        least = self.scores[:, -1:]
-        alive = np.ones((len(self.ids), len(ids)), bool)
+        least = self.scores[:, -1]
+        rows, columns = np.indices((len(self.ids), len(ids))).reshape(2, -1)
         for segments, queries in zip(RESOLUTIONS, self.summaries, strict=True):
-            bound = queries @ summaries(vectors, segments).T
+            bound = products(queries, summaries(vectors, segments), rows, columns)
             # Room for rounding, so that no candidate is lost to it.
-            alive &= bound * (1 + 1e-9 * np.sign(bound)) + 1e-6 >= least
-        rows, columns = np.nonzero(alive)
-        order, ids_at = np.argsort(rows, kind="stable"), ids[columns]
-        if len(rows) > alive.size // 8:
-            scores = (self.queries @ vectors.T)[rows, columns]
-        else:
-            scores = np.einsum("ij,ij->i", self.queries[rows], vectors[columns])
+            alive = bound + 1e-9 * np.abs(bound) + 1e-6 >= least[rows]
+            rows, columns = rows[alive], columns[alive]
+        scores, ids_at = products(self.queries, vectors, rows, columns), ids[columns]
         scores = np.where(ids_at == self.ids[rows], -np.inf, scores)
-        starts = np.searchsorted(rows[order], np.arange(len(self.ids) + 1))
+        starts = np.searchsorted(rows, np.arange(len(self.ids) + 1))
         for query in np.flatnonzero(np.diff(starts)):
-            at = order[starts[query]:starts[query + 1]]
+            at = np.arange(starts[query], starts[query + 1])
             at = at[scores[at] >= self.scores[query, -1]]
             if not len(at):
                 continue
@@ -79,13 +85,15 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (double); equal
     scores go to the smaller id.  Queries with fewer candidates get fewer rows.  Rows
     with a null id, and vectors that are null, empty or hold a null or a number that is
-    not finite, take no part.  All vectors must have the same length.
+    not finite, take no part.  Rows with the same id count once.  All vectors must have
+    the same length.
 
     Queries are gathered in blocks, and each partition of candidates meets each block once.
     A task holds one block of queries with its lists; only the lists leave it.
     """
     whole = vectors.where(is_whole(F.col(vector_col)) & F.col(id_col).isNotNull())
     rows = whole.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
+    rows = store(rows.dropDuplicates(["id"]), "vectors")
     queries = rows.where("asks")
     n_blocks = -(-queries.count() // QUERY_BLOCK)
     if not n_blocks:
@@ -102,7 +110,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     met = asked.union(offered).repartition(n_blocks * shares, *key).sortWithinPartitions(*key, F.desc("asks"), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, asking, top = None, [], None
+        current, asking, lists = None, [], []
         for batch in batches:
             for at in range(0, batch.num_rows, CANDIDATE_BLOCK):
                 piece = batch.slice(at, CANDIDATE_BLOCK)
@@ -112,18 +120,18 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
                 for a, b in zip([0, *cuts], [*cuts, len(keys)]):
                     ids, values = piece["id"][a:b].to_numpy(), matrix(piece["vector"][a:b])
                     if keys[a] != current:
-                        if top:
-                            yield top.rows()
-                        current, asking, top = keys[a], [], None
+                        yield from (top.rows() for top in lists)
+                        current, asking, lists = keys[a], [], []
                     if asks[a]:
                         asking.append((ids, values))
                         continue
-                    if top is None and asking:
-                        top = TopList(*(np.concatenate(column) for column in zip(*asking)), k)
-                    if top:
+                    if asking:
+                        ids_asked, asked = (np.concatenate(column) for column in zip(*asking, strict=True))
+                        lists = [TopList(ids_asked[i:i + TILE], asked[i:i + TILE], k) for i in range(0, len(asked), TILE)]
+                        asking = []
+                    for top in lists:
                         top.add(ids, values)
-        if top:
-            yield top.rows()
+        yield from (top.rows() for top in lists)
 
     lists = met.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

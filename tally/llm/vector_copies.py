@@ -23,8 +23,11 @@ from tally.sources.tables import new_run_dir, write_table
 TREES = 8
 #: Vectors per leaf that the depth of the trees aims at.
 LEAF = 1_000
-#: Half-width of the zone around a split whose vectors go to both sides, for unit vectors.
-SPILL = 0.035
+#: Leaves that a vector is in per tree on average.  Deeper trees send fewer vectors to both
+#: sides of each split, so this holds for tables of any size.
+COPIES = 3.0
+#: Share of the vectors that go to both sides of a split at most.
+ZONE = 0.25
 #: Vectors that the splits are fitted on at most.
 SAMPLE_ROWS = 20_000
 #: Vectors of a leaf that one task compares with as many others at a time.
@@ -33,10 +36,14 @@ BLOCK = 2_048
 
 @dataclass(frozen=True)
 class Forest:
-    """Directions and thresholds: one direction for each level of a tree, one threshold for each node."""
+    """One direction and zone width for each level of a tree, one threshold for each node.
+
+    Vectors that lie closer to a threshold than the width go to both sides.
+    """
 
     directions: np.ndarray
     thresholds: np.ndarray
+    widths: np.ndarray
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and leaf numbers; a row has a leaf in every tree, and more where it spilled."""
@@ -47,7 +54,8 @@ class Forest:
             rows, nodes = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
             for level in range(depth):
                 beyond = projected[rows, level] - self.thresholds[tree, nodes]
-                left, right = beyond < SPILL, beyond >= -SPILL
+                width = self.widths[tree, level]
+                left, right = beyond < width, beyond >= -width
                 rows = np.concatenate([rows[left], rows[right]])
                 nodes = np.concatenate([nodes[left] * 2, nodes[right] * 2 + 1])
             rows_out.append(rows)
@@ -58,24 +66,28 @@ class Forest:
 def fit_forest(sample: np.ndarray, n_total: int, trees: int = TREES, leaf: int = LEAF, seed: int = 11) -> Forest:
     """Random unit directions with the sample's median in each node, deep enough for ``n_total`` vectors.
 
-    Nodes that hold less than eight vectors of the sample take over the threshold above.
+    Nodes that hold less than eight vectors of the sample take the median of the whole sample.
     """
     depth = max(0, math.ceil(math.log2(max(n_total, 1) / leaf)))
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((trees, depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    thresholds = np.zeros((trees, 1 << depth))
+    thresholds, widths = np.zeros((trees, 1 << depth)), np.zeros((trees, depth))
+    zone = min(ZONE, COPIES ** (1 / depth) - 1) if depth else 0.0
     for tree in range(trees):
         projected = sample @ directions[tree].T
         nodes = np.ones(len(sample), np.int64)
         for level in range(depth):
             order = np.argsort(nodes, kind="stable")
             bounds = np.searchsorted(nodes[order], np.arange(1 << level, (2 << level) + 1))
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                held = projected[order[a:b], level]
-                thresholds[tree, (1 << level) + i] = np.median(held) if len(held) >= 8 else 0.0
-            nodes = nodes * 2 + (projected[:, level] >= thresholds[tree, nodes])
-    return Forest(directions, thresholds)
+            of_nodes = thresholds[tree, 1 << level:2 << level]
+            of_nodes[:] = np.median(projected[:, level])
+            for i in np.flatnonzero(np.diff(bounds) >= 8):
+                of_nodes[i] = np.median(projected[order[bounds[i]:bounds[i + 1]], level])
+            beyond = projected[:, level] - thresholds[tree, nodes]
+            widths[tree, level] = np.quantile(np.abs(beyond), zone)
+            nodes = nodes * 2 + (beyond >= 0)
+    return Forest(directions, thresholds, widths)
 
 
 def _met_before(leaves: list[np.ndarray], others: list[np.ndarray], leaf: int) -> np.ndarray:
@@ -139,7 +151,7 @@ def vector_copies(
     ``component_id`` (smallest id reachable by links, itself included) and ``kept``
     (whether that is the row itself).  Vectors that are null, empty, zero or hold a null
     or a number that is not finite link with nothing.  All vectors must have the same
-    length, and ids must be unique.
+    length.  Rows with the same id count as one vector, and each of them gets its result.
 
     The trees are fitted on at most about ``sample_rows`` vectors and hold all of them.  A
     leaf with more than ``block`` vectors is compared block by block in different tasks.
@@ -151,9 +163,9 @@ def vector_copies(
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     whole = rows.where(is_whole(F.col("vector"))).withColumn("norm", norm).where("norm > 0")
     unit = whole.select("id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
-    n_total = unit.count()
+    n_total = unit.select("id").distinct().count()
     share = int(min(1.0, sample_rows / max(n_total, 1)) * 1_000_000)
-    sample = unit.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("vector").toArrow()["vector"]
+    sample = unit.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).dropDuplicates(["id"]).select("vector").toArrow()["vector"]
     nothing = rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if not len(sample):
         return nothing
@@ -167,7 +179,7 @@ def vector_copies(
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(leaves[order]))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], lists], names=["id", "vector", "leaves"])
 
-    placed = write_table(unit.mapInArrow(place, "id bigint, vector array<double>, leaves array<bigint>"), f"{folder}/placed")
+    placed = write_table(unit.dropDuplicates(["id"]).mapInArrow(place, "id bigint, vector array<double>, leaves array<bigint>"), f"{folder}/placed")
     in_leaf = placed.withColumn("leaf", F.explode("leaves"))
     sizes = in_leaf.groupBy("leaf").count().where("count > 1").select("leaf", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     sizes = write_table(sizes, f"{folder}/sizes")

@@ -10,8 +10,8 @@ import corpus_pipeline
 from tally.llm.components import components
 from tally.llm.near_copies import near_copies
 from tally.llm.repeats import repeat_report, without_repeats
-from tally.llm.top_matches import top_matches
-from tally.llm.vector_copies import vector_copies
+from tally.llm.top_matches import quantised_top_matches, top_matches
+from tally.llm.vector_copies import fit_forest, vector_copies
 
 
 def roots(links: list[tuple[int, int]]) -> dict[int, int]:
@@ -131,3 +131,35 @@ def test_vector_copies_and_top_matches(spark):
         want += [(i, rank, j, scores[j]) for rank, j in enumerate(order, 1)]
     got = top_matches(ints, ints["vec_id"] % 7 == 0).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got if r.query_id < len(whole)] == want
+
+
+def test_repeated_vectors_change_nothing(spark):
+    """Every row twice: the same links and the same matches, the latter by whole steps of 1/256."""
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((40, 8)), 3, axis=0) + 0.05 * rng.standard_normal((120, 8))
+    once = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    want = sorted(tuple(r) for r in vector_copies(once).collect())
+    assert any(n for _, n, *_ in want)
+    assert sorted(tuple(r) for r in vector_copies(once.union(once)).collect()) == sorted(want * 2)
+    steps, want = np.floor(vectors * 256).astype(int), []
+    for i in range(0, len(steps), 50):
+        scores = steps @ steps[i]
+        order = [j for j in np.lexsort((np.arange(len(steps)), -scores)).tolist() if j != i][:5]
+        want += [(i, rank, j, scores[j]) for rank, j in enumerate(order, 1)]
+    assert sorted(tuple(r) for r in quantised_top_matches(once.union(once)).collect()) == want
+
+
+def test_leaves_per_vector_stay_bounded():
+    """Pairs at the threshold still meet in a leaf of trees that are deep enough for a million vectors."""
+    rng = np.random.default_rng(6)
+    unit = rng.standard_normal((2, 4000, 64))
+    unit[1] -= (unit[0] * unit[1]).sum(axis=1, keepdims=True) / (unit[0] ** 2).sum(axis=1, keepdims=True) * unit[0]
+    first, across = unit / np.linalg.norm(unit, axis=2, keepdims=True)
+    for n_total in (10_000, 1_000_000):
+        forest = fit_forest(first, n_total)
+        places = []
+        for vectors in (first, 0.9 * first + np.sqrt(0.19) * across):
+            rows, leaves = forest.leaves(vectors)
+            assert len(rows) < 26 * len(vectors)
+            places.append(set(zip(rows.tolist(), leaves.tolist(), strict=True)))
+        assert len({row for row, _ in places[0] & places[1]}) >= 0.98 * len(first)
