@@ -21,8 +21,8 @@ from tally.llm.vectors import is_whole, matrix
 from tally.sources.tables import new_run_dir, write_table
 
 TREES = 8
-#: Vectors per leaf that the depth of the trees aims at.
-LEAF = 1_000
+#: Vectors per leaf, those of neighbouring leaves included, that the depth of the trees aims at.
+LEAF = 2_000
 #: Leaves that a vector is in per tree on average.  Deeper trees send fewer vectors to both
 #: sides of each split, so this holds for tables of any size.
 COPIES = 3.0
@@ -68,7 +68,7 @@ def fit_forest(sample: np.ndarray, n_total: int, trees: int = TREES, leaf: int =
 
     Nodes that hold less than eight vectors of the sample take the median of the whole sample.
     """
-    depth = max(0, math.ceil(math.log2(max(n_total, 1) / leaf)))
+    depth = math.ceil(math.log2(n_total * COPIES / leaf)) if n_total > leaf else 0
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((trees, depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
