@@ -32,18 +32,3 @@ def mentions(text: Column, term: Column | str) -> Column:
     """True when ``term`` equals one piece of ``text``; a null text mentions nothing."""
     term_col = F.lit(term) if isinstance(term, str) else term
     return F.coalesce(F.array_contains(pieces(text), term_col), F.lit(False))
-
-
-def phrases(text: Column, lengths: Column) -> Column:
-    """Every run of neighbouring pieces of a text, for each number of pieces in ``lengths``."""
-
-    def of_length(parts: Column, length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(parts) - length + 1)
-        return F.transform(starts, lambda start: F.array_join(F.slice(parts, start, length), SPACE))
-
-    def of_text(parts: Column) -> Column:
-        fitting = F.filter(lengths, lambda length: length <= F.size(parts))
-        return F.flatten(F.transform(fitting, lambda length: of_length(parts, length)))
-
-    # The one-element array splits the text once and gives its pieces a name.
-    return F.transform(F.array(pieces(text)), of_text)[0]
