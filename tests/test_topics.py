@@ -40,6 +40,17 @@ def test_titles_are_found_between_spaces_only(spark):
     assert topics.article_topics(articles.where("false")).count() == 0
 
 
+def test_title_mentions_equal_trying_every_title(spark):
+    rng = random.Random(6)
+    names = ["a", "b c", " b", "é", "the  a", "日本 c", "absent", ""]
+    data = [(i, rng.choice(names), " ".join(rng.choices(["a", "b", "c", "é", "", "the", "日本"], k=rng.randint(0, 8)))) for i in range(400)]
+    titles = {title for _, title, _ in data if title}
+    counts = {b: sum(b != title and f" {b} " in f" {text} " for _, title, text in data) for b in titles}
+    want = sorted(((b, n) for b, n in counts.items() if n), key=lambda row: (-row[1], row[0].encode()))
+    found = topics.title_mentions(spark.createDataFrame(data + data[:9], "line_id bigint, title string, text string"))
+    assert [tuple(row) for row in found.collect()] == want
+
+
 def by_matrix(articles: list[tuple]) -> dict[str, tuple]:
     """Solve the importance of all titles at once."""
     titles = sorted({title for _, title, _ in articles if title})
