@@ -37,6 +37,40 @@ def _bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, starts, ends, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(spaces, offsets)) + 1)
 
 
+def placed_words(articles: DataFrame) -> DataFrame:
+    """``(line_id, word, n_tokens, positions)`` for each row of ``articles`` and each distinct word of its text.
+
+    ``positions`` ascend; ``n_tokens`` counts all words of the text.  The words of a text are
+    gathered within its row, so nothing is shuffled or kept from one batch to the next.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            pieces = pc.split_pattern(batch["text"], tokf.SPACE)
+            sizes = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            position = np.arange(1, len(row) + 1) - (np.cumsum(sizes) - sizes)[row]
+            coded = pieces.flatten().dictionary_encode()
+            full = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) > 0
+            code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+            kept = full[code]
+            row, position, code = row[kept], position[kept], code[kept]
+            key = row * len(full) + code
+            order = np.argsort(key, kind="stable")
+            first = np.flatnonzero(np.diff(key[order], prepend=-1))
+            n_tokens = np.bincount(row, minlength=len(sizes))
+            ends = np.append(first, len(order)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                batch["line_id"].take(pa.array(row[order[first]])), coded.dictionary.take(pa.array(code[order[first]])),
+                pa.array(n_tokens[row[order[first]]].astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(position[order].astype(np.int32))),
+            ], names=["line_id", "word", "n_tokens", "positions"])
+
+    line_id = articles.schema["line_id"].dataType.simpleString()
+    return articles.select("line_id", "text").mapInArrow(
+        place, f"line_id {line_id}, word string, n_tokens int, positions array<int>")
+
+
 def _slots(hashes: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The two bits of a filter that stand for a hash."""
     return tuple((part & np.uint64(n_bits - 1)).astype(np.int64) for part in (hashes, hashes >> np.uint64(32)))

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import random
 
-from tally.operators import words
+from tally.operators import topics, words
+from tests.compare import rows
 
 SCHEMA = "line_id bigint, title string, text string"
 
@@ -27,3 +28,27 @@ def test_few_phrases_pass_that_are_no_titles(spark):
     want = {(i, title) for i, text in enumerate(texts) for title in titles if text and f" {title} " in f" {text} "}
     assert want and want <= found
     assert len(found) < 1.05 * len(want)
+
+
+def test_words_are_placed_within_their_text(spark):
+    texts, articles = texts_of(spark)
+    want = []
+    for i, text in enumerate(texts):
+        pieces = (text or "").split(" ")
+        for word in {piece for piece in pieces if piece}:
+            places = [at for at, piece in enumerate(pieces, 1) if piece == word]
+            want.append((i, word, sum(map(bool, pieces)), places))
+    found = [tuple(row) for row in words.placed_words(articles).collect()]
+    assert sorted(found) == sorted(want)
+
+
+def test_tokens_that_others_outdo_are_dropped_before_sorting(spark):
+    rng = random.Random(3)
+    data = [(line, f"w{i}", 1, float(rng.randint(0, 30))) for line in range(20) for i in range(200)] + [(99, "w", 1, 0.0)]
+    scored = spark.createDataFrame(data, "line_id bigint, token string, n_times bigint, score double").coalesce(1)
+    kept = rows(topics._leading(scored, 3))
+    for line in {row[0] for row in data}:
+        of_line = [row for row in data if row[0] == line]
+        least = sorted((row[3] for row in of_line), reverse=True)[:3][-1]
+        assert {row for row in of_line if row[3] >= least} <= set(kept)
+    assert len(kept) < len(data) / 4
