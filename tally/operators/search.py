@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions import tokens as tokf
-from tally.sources.tables import join_side, store, write_table
+from tally.operators.words import placed_words
+from tally.sources.tables import join_side, one_per_line, store, write_table
 from tally.sources.terms import checked_terms
 
 #: Articles of one length class that form a block, about.
@@ -45,20 +46,6 @@ def _relevance(times: Column, n_tokens: Column, mean_tokens: float) -> Column:
     return times * (K1 + 1) / (times + K1 * (1 - B) + n_tokens * (K1 * B / mean_tokens))
 
 
-def _placed_words(text: Column) -> Column:
-    """Every piece of a text with its position and the number of tokens of the whole text."""
-
-    def placed(split: Column) -> Column:
-        return F.transform(
-            split["pieces"],
-            lambda word, at: F.struct(word.alias("word"), (at + 1).alias("position"), split["n_tokens"].alias("n_tokens")),
-        )
-
-    # Inside the one-element array the text is split and counted once, not again for each word.
-    split = F.struct(tokf.pieces(text).alias("pieces"), F.size(tokf.tokens(text)).alias("n_tokens"))
-    return F.transform(F.array(split), placed)[0]
-
-
 def _mean_tokens(articles: DataFrame) -> tuple[int, float]:
     n_articles, mean = articles.agg(F.count("*"), F.avg("n_tokens")).first()
     return n_articles, mean or 1.0
@@ -67,8 +54,9 @@ def _mean_tokens(articles: DataFrame) -> tuple[int, float]:
 def write_index(articles: DataFrame, folder: str) -> ArticleIndex:
     """Index articles under ``folder``.
 
-    A word's positions in one text are gathered before the shuffle, and copies of a line fall
-    together there.  Words found everywhere are spread over tasks by block.
+    Copies of a line are dropped first, and a word's positions are gathered within its text, so
+    postings are shuffled once, into the order in which they are stored.  Words found everywhere
+    are spread over tasks by block.
     """
     spark = articles.sparkSession
     n_tokens = F.size(tokf.tokens(F.col("text"))).alias("n_tokens")
@@ -77,12 +65,11 @@ def write_index(articles: DataFrame, folder: str) -> ArticleIndex:
     # Each class spans a fifth of its length, and its articles are dealt into blocks by a hash.
     length_class = F.floor(F.log2("n_tokens") * 4)
     share = F.pmod(F.xxhash64("line_id"), F.lit(-(-n_articles // (16 * BLOCK_ARTICLES)) or 1))
-    words = articles.select("line_id", F.inline(_placed_words(F.col("text"))))
-    postings = words.where(F.col("word") != "").groupBy("word", "line_id", "n_tokens").agg(
-        F.sort_array(F.collect_set("position")).alias("positions")
-    ).withColumn("block", F.concat_ws("-", length_class, share))
-    order = ("word", "block", "line_id")
-    write_table(postings.repartitionByRange(*order).sortWithinPartitions(*order), f"{folder}/postings")
+    block = F.concat_ws("-", length_class, share)
+    placed = placed_words(one_per_line(articles.select("line_id", "text")))
+    # The block follows from the other columns, so it is added after the shuffle.
+    postings = placed.repartitionByRange("word", block, "line_id").withColumn("block", block)
+    write_table(postings.sortWithinPartitions("word", "block", "line_id"), f"{folder}/postings")
     stored = spark.read.parquet(f"{folder}/postings")
     relevance = _relevance(F.size("positions"), F.col("n_tokens"), mean)
     blocks = stored.groupBy("word", "block").agg(F.count("*").alias("n_docs"), F.max(relevance).alias("most"))
