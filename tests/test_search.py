@@ -91,6 +91,14 @@ def test_ranked_search_reads_few_blocks_and_misses_nothing(spark, out_dir):
         assert n_read < 0.8 * n_blocks or words == {"absent"}
 
 
+def test_postings_of_copies_are_stored_once_and_counted_in_their_block(spark, out_dir):
+    index = index_of(spark, out_dir, ["a b a", "b", "", "c  c b"])
+    postings = [(row.word, row.line_id, row.n_tokens, row.positions) for row in index.postings.collect()]
+    assert sorted(postings) == [
+        ("a", 0, 3, [1, 3]), ("b", 0, 3, [2]), ("b", 1, 1, [1]), ("b", 3, 3, [4]), ("c", 3, 3, [1, 3])]
+    assert sum(row.n_docs for row in index.blocks.collect()) == len(postings)
+
+
 def test_search_in_no_articles(spark, out_dir):
     index = search.write_index(spark.createDataFrame([], SCHEMA), new_run_dir(spark, out_dir, "index"))
     assert search.find_phrase(index, "a b").count() == 0
