@@ -3,7 +3,7 @@
 ``articles`` arguments are DataFrames with ``line_id`` and ``text`` in which rows
 sharing a ``line_id`` are identical copies; each line id counts once.  Copies are
 dropped on narrow keys (``line_id`` or ``(token, line_id)``) after the per-line work,
-so the article texts themselves are never shuffled.
+so the article texts themselves are not shuffled, except for :func:`token_postings_by_file`.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions import tokens as tokf
+from tally.sources.tables import one_per_line
 
 
 def article_token_stats(articles: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def token_postings(articles: DataFrame) -> DataFrame:
 def token_postings_by_file(articles: DataFrame) -> DataFrame:
     """The flat inverted index keyed by dump file: one row per distinct ``(dump_file, token, line_id)``.
 
-    Deduplicating on the whole key spreads a file holding a large share of the
-    lines over all tasks.  Stored partitioned by ``dump_file``, a search within
-    some files reads only their postings instead of the whole index.
+    Copies of a line are dropped before its text is split, since a task would otherwise hold
+    nearly all of its postings to compare them.  Stored partitioned by ``dump_file``, a search
+    within some files reads only their postings instead of the whole index.
     """
-    rows = articles.select("dump_file", F.explode(tokf.distinct_tokens(F.col("text"))).alias("token"), "line_id")
-    return rows.dropDuplicates(["dump_file", "token", "line_id"])
+    lines = one_per_line(articles.select("dump_file", "line_id", "text"))
+    return lines.select("dump_file", F.explode(tokf.distinct_tokens(F.col("text"))).alias("token"), "line_id")
 
 
 def token_doc_frequency(articles: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 
-from tally.operators import topics, words
+from tally.operators import tokens, topics, words
 from tests.compare import rows
 
 SCHEMA = "line_id bigint, title string, text string"
@@ -42,6 +42,14 @@ def test_words_are_placed_within_their_text(spark):
     assert sorted(found) == sorted(want)
 
 
+def test_postings_by_file_are_not_gathered_to_be_compared(spark):
+    articles = spark.createDataFrame([("f", 1, "a b a"), ("f", 1, "a b a"), ("g", 2, "b")], "dump_file string, line_id bigint, text string")
+    postings = tokens.token_postings_by_file(articles)
+    assert sorted(rows(postings)) == [("f", "a", 1), ("f", "b", 1), ("g", "b", 2)]
+    plan = postings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate [line_id")
+
+
 def test_tokens_that_others_outdo_are_dropped_before_sorting(spark):
     rng = random.Random(3)
     data = [(line, f"w{i}", 1, float(rng.randint(0, 30))) for line in range(20) for i in range(200)] + [(99, "w", 1, 0.0)]
