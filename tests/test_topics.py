@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from tally.operators import topics
+from tally.operators import topic_model, topics
 from tally.plans import articles as jobs
 from tally.plans import articles_sql as sql
 from tests.compare import assert_same, rows
@@ -99,3 +99,43 @@ def test_a_small_late_topic_of_rare_words_is_learned(spark):
     late = {row.topic for row in found if row.line_id >= 388}
     assert len(late) == 1
     assert {"falcon", "jess", "lure", "mews", "talon", "hood"} & set(next(r.topic_words for r in found if r.topic in late))
+
+
+@pytest.mark.parametrize("seed", [6, 7, 8])
+def test_a_small_topic_is_learned_from_any_start(spark, seed):
+    """Made up for the test: the last 12 of 400 texts are about falconry, the others use common words."""
+    rng = random.Random(2)
+    common = [f"{a}{b}" for a in ("bar", "lom", "tis", "ved", "kun") for b in ("a", "e", "i", "o", "u")]
+    falconry = "falcon jess lure mews talon hood".split()
+    data = [(i, "t", " ".join(rng.choices(common if i < 388 else falconry, k=12))) for i in range(400)]
+    articles = spark.createDataFrame(data, "line_id bigint, title string, text string")
+    found = {row.line_id: row for row in topics.article_topics(articles, k=2, common=0.9, seed=seed).collect()}
+    assert len({found[i].topic for i in range(388, 400)}) == 1
+    assert set(falconry) <= set(found[399].topic_words)
+
+
+def test_topics_of_an_article_settle_in_few_steps(monkeypatch):
+    """With so strong a prior one set of weights settles, and many plain steps lead to it too."""
+    rng = np.random.default_rng(1)
+    known, counts, prior = rng.gamma(5, 0.2, (20, 60, 5)), rng.integers(1, 4, (20, 60)).astype(float), np.full(5, 2.0)
+    plain = prior + counts.sum(axis=1, keepdims=True) / 5
+    for _ in range(20_000):
+        shares = np.exp(topic_model._log_shares(plain))
+        plain = prior + shares * np.einsum("al,alk->ak", counts / np.einsum("alk,ak->al", known, shares), known)
+    steps, log_shares = [], topic_model._log_shares
+    monkeypatch.setattr(topic_model, "_log_shares", lambda weights: steps.append(1) or log_shares(weights))
+    assert topic_model._settle(known, counts, prior) == pytest.approx(plain, abs=0.2)
+    assert len(steps) < 150
+
+
+def test_words_are_coded_and_counted(spark):
+    texts = spark.createDataFrame(
+        [(1, "a", ["x", "y", "x", "z"]), (2, None, []), (3, "c", ["z"]), (4, "d", ["y"])], "line_id bigint, title string, words array<string>")
+    coded = topic_model.coded_articles(texts, ["y", "x"]).orderBy("line_id")
+    assert rows(coded) == [(1, "a", (0, 1), (1, 2)), (2, None, (), ()), (3, "c", (), ()), (4, "d", (0,), (1,))]
+    assert rows(topic_model.coded_articles(texts, []).where("size(codes) > 0")) == []
+
+
+def test_functions_behind_the_shares_of_topics():
+    assert topic_model._digamma(np.array([1.0, 0.5])) == pytest.approx([-0.5772156649, -1.9635100260])
+    assert topic_model._trigamma(np.array([1.0, 0.5])) == pytest.approx([np.pi**2 / 6, np.pi**2 / 2])
