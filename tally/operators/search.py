@@ -1,12 +1,13 @@
 """A stored index of articles that answers searches without reading their texts.
 
-The index has three tables:
+The index has three tables, of which the last is stored within the second:
 
 * ``articles``: ``line_id``, ``title`` and ``n_tokens``, one row per article;
 * ``postings``: for each word and article the positions where the word stands, ordered by
   word, so a search reads only the parts of the files that hold its words;
 * ``blocks``: articles of similar length form a block, and for each word and block this
-  table knows how many articles have the word and how much it can add to a score there.
+  table knows how many articles have the word and how much it can add to a score there.  The
+  first posting of a word in a block has these columns too, so they need no shuffle.
 
 Positions count the pieces of a text between spaces, empty pieces included, from 1.
 ``articles`` arguments hold ``line_id``, ``title`` and ``text``; rows with equal line ids are
@@ -56,9 +57,8 @@ def write_index(articles: DataFrame, folder: str) -> ArticleIndex:
 
     Copies of a line are dropped first, and a word's positions are gathered within its text, so
     postings are shuffled once, into the order in which they are stored.  Words found everywhere
-    are spread over tasks by block.
+    are spread over tasks by block, and a word's postings of one block stay in one task.
     """
-    spark = articles.sparkSession
     n_tokens = F.size(tokf.tokens(F.col("text"))).alias("n_tokens")
     known = write_table(articles.select("line_id", "title", n_tokens).dropDuplicates(["line_id"]), f"{folder}/articles")
     n_articles, mean = _mean_tokens(known)
@@ -68,12 +68,15 @@ def write_index(articles: DataFrame, folder: str) -> ArticleIndex:
     block = F.concat_ws("-", length_class, share)
     placed = placed_words(one_per_line(articles.select("line_id", "text")))
     # The block follows from the other columns, so it is added after the shuffle.
-    postings = placed.repartitionByRange("word", block, "line_id").withColumn("block", block)
-    write_table(postings.sortWithinPartitions("word", "block", "line_id"), f"{folder}/postings")
-    stored = spark.read.parquet(f"{folder}/postings")
+    postings = placed.repartitionByRange("word", block).withColumn("block", block).sortWithinPartitions("word", "block", "line_id")
+    together = Window.partitionBy("word", "block")
     relevance = _relevance(F.size("positions"), F.col("n_tokens"), mean)
-    blocks = stored.groupBy("word", "block").agg(F.count("*").alias("n_docs"), F.max(relevance).alias("most"))
-    return ArticleIndex(known, stored, write_table(blocks, f"{folder}/blocks"))
+    is_first = F.col("line_id").eqNullSafe(F.min("line_id").over(together))
+    stored = write_table(postings.select(
+        "*", F.when(is_first, F.count("*").over(together)).alias("n_docs"), F.when(is_first, F.max(relevance).over(together)).alias("most"),
+    ), f"{folder}/postings")
+    blocks = stored.where(F.col("n_docs").isNotNull()).select("word", "block", "n_docs", "most")
+    return ArticleIndex(known, stored.drop("n_docs", "most"), blocks)
 
 
 def find_phrase(index: ArticleIndex, phrase: str) -> DataFrame:

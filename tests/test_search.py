@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -99,6 +100,17 @@ def test_postings_of_copies_are_stored_once_and_counted_in_their_block(spark, ou
     assert sum(row.n_docs for row in index.blocks.collect()) == len(postings)
 
 
+def test_blocks_are_stored_with_their_postings(spark, out_dir):
+    index = index_of(spark, out_dir, ["a b a", "b", "", "c  c b", "b a b"] * 30)
+    assert set(index.blocks.inputFiles()) == set(index.postings.inputFiles())
+    counts = Counter((row.word, row.block) for row in index.postings.collect())
+    blocks = index.blocks.collect()
+    assert {(row.word, row.block): row.n_docs for row in blocks} == counts and len(blocks) == len(counts)
+    # Texts have 2 words on average: "a" adds most to "a b a", and "b" to the text "b".
+    most = {word: max(row.most for row in blocks if row.word == word) for word in "ab"}
+    assert most == pytest.approx({"a": 2 * 2.2 / (2 + 0.3 + 0.9 * 3 / 2), "b": 2.2 / (1 + 0.3 + 0.9 / 2)})
+
+
 def test_search_in_no_articles(spark, out_dir):
     index = search.write_index(spark.createDataFrame([], SCHEMA), new_run_dir(spark, out_dir, "index"))
     assert search.find_phrase(index, "a b").count() == 0
